@@ -39,7 +39,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if hasattr(v, "asDict"):
         return _norm(v.asDict())
     if isinstance(v, dict):
@@ -53,8 +53,24 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 2)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def normalise(rows: list[tuple]) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: repr(_coarse(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, data_dir: str, sql: str, ordered: bool = False) -> None:
@@ -66,7 +82,7 @@ def assert_same(df, data_dir: str, sql: str, ordered: bool = False) -> None:
         b = [tuple(_norm(v) for v in r) for r in d_rows]
     else:
         a, b = normalise(s_rows), normalise(d_rows)
-    if a != b:
+    if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
         sa, sb = set(a), set(b)
         only_s = [r for r in a if r not in sb][:5]
         only_d = [r for r in b if r not in sa][:5]

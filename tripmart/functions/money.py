@@ -25,10 +25,32 @@ def price_breaks_contract(c: Column | str) -> Column:
     return col.isNotNull() & parse_price(col).isNull()
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """Exact decimal mean rounded half away from zero to 6, then to 2 decimals.
+def _half_away_div(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half away from zero to an integer, exactly (``den > 0``).
 
-    NULL when ``count`` is zero. Never goes through doubles.
+    Uses Spark's integral ``div`` on ``decimal(38,0)`` operands, so no intermediate
+    value is rounded.
     """
-    mean = F.when(count > 0, total / count.cast("decimal(20,0)"))
-    return F.round(F.round(mean, 6), 2).cast(MONEY)
+    num = num.cast("decimal(38,0)")
+    den = den.cast("decimal(38,0)")
+    q = F.call_function("div", F.abs(num) * 2 + den, den * 2).cast("decimal(38,0)")
+    return F.signum(num).cast("decimal(38,0)") * q
+
+
+def exact_mean(total: Column, count: Column, steps: tuple[int, ...] = (6, 2)) -> Column:
+    """Exact decimal mean of money, rounded half away from zero through ``steps``.
+
+    ``total`` is a sum of ``decimal(_,2)`` values and ``count`` how many there were.
+    The default rounds to 6 decimals and then to 2 (the stored mean fare); ``(2,)``
+    rounds once. Computed in integer units, so no step goes through doubles. NULL
+    when ``count`` is zero.
+    """
+    cents = (total * 100).cast("decimal(38,0)")
+    n = count.cast("decimal(38,0)")
+    scale = steps[0]
+    value = _half_away_div(cents * F.lit(10 ** (scale - 2)).cast("decimal(38,0)"), n)
+    for step in steps[1:]:
+        value = _half_away_div(value, F.lit(10 ** (scale - step)))
+        scale = step
+    mean = value / F.lit(10 ** scale).cast("decimal(38,0)")
+    return F.when(count > 0, mean.cast(MONEY))

@@ -49,7 +49,7 @@ _TRIP_CONTRACTS = (
 # Curated trips: newest version per id over all loads, contracts applied, typed.
 CURATED_TRIPS_CTE = f"""trip_versions AS (
   SELECT id, car, driver, "user", price, reason, {_STOPS_JSON} AS stops,
-         created_at, start_at, updated_at, batch_id
+         created_at, start_at, updated_at, batch_id, stops AS route
   FROM trip_feed
 ), trip_latest AS (
   SELECT * FROM trip_versions WHERE id IS NOT NULL AND updated_at IS NOT NULL
@@ -57,7 +57,7 @@ CURATED_TRIPS_CTE = f"""trip_versions AS (
 ), curated AS (
   SELECT id, car, driver, "user", {_price()} AS price, reason, stops,
          {_wall('created_at')} AS created_at, {_wall('start_at')} AS start_at,
-         {_wall('updated_at')} AS updated_at
+         {_wall('updated_at')} AS updated_at, route, upper(route[1].country) AS country
   FROM trip_latest WHERE {_TRIP_CONTRACTS}
 )"""
 
@@ -140,7 +140,9 @@ AVG_TRIP_PRICE_SQL = f"""WITH {CURATED_TRIPS_CTE}
   FROM per)
 SELECT "user", CAST({_MEAN} AS DECIMAL(10,2)) AS avg_price_trip FROM per6"""
 
-TYPED_TRIPS_SQL = f"WITH {CURATED_TRIPS_CTE}\nSELECT * FROM curated"
+TYPED_TRIPS_SQL = f"""WITH {CURATED_TRIPS_CTE}
+SELECT id, car, driver, "user", price, reason, stops, created_at, start_at, updated_at
+FROM curated"""
 
 KEYED_ROWS_SQL = "SELECT * FROM trip_feed WHERE id IS NOT NULL"
 
