@@ -8,6 +8,7 @@ cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,16 +30,20 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system; jobs only ever read it. It is an
-    error to run a job that needs it when it is unset.
+    On a cluster this must be a shared file system, and it is an error to run a job
+    that needs it when it is unset. Only a single-machine ``local`` session, where
+    every task shares one disk, falls back to a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        root = tempfile.mkdtemp(prefix="tripmart-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
