@@ -172,6 +172,48 @@ class Store:
         p = self.path("_retired", name)
         batch_ids.select("batch_id").distinct().write.mode("append").parquet(p)
 
+    # ------------------------------------------------------------ stream epochs
+
+    def write_epoch(self, name: str, rows: DataFrame, epoch: int) -> None:
+        """Write a streaming micro-batch's rows under its epoch; a replay rewrites it."""
+        rows.write.mode("overwrite").parquet(self.path(name, f"epoch={int(epoch)}"))
+
+    def set_mark(self, folder: str, epoch: int, value: str) -> None:
+        """Record a one-line value for ``epoch`` (rewritten if the epoch is replayed)."""
+        fs, p = self._fs(f"{folder}/epoch={int(epoch):012d}")
+        out = fs.create(p, True)
+        try:
+            out.writeUTF(value)
+        finally:
+            out.close()
+
+    def read_mark(self, folder: str, epoch: int) -> str:
+        fs, p = self._fs(f"{folder}/epoch={int(epoch):012d}")
+        stream = fs.open(p)
+        try:
+            return stream.readUTF()
+        finally:
+            stream.close()
+
+    def latest_mark(self, folder: str, before_epoch: int) -> str | None:
+        """The value recorded by the latest epoch before ``before_epoch``, if any."""
+        epochs = [
+            int(m.split("=", 1)[1]) for m in self._markers(folder, "epoch=")
+            if int(m.split("=", 1)[1]) < before_epoch
+        ]
+        return self.read_mark(folder, max(epochs)) if epochs else None
+
+    def marks(self, folder: str) -> list[tuple[int, str]]:
+        """All ``(epoch, value)`` marks of a folder, by epoch."""
+        epochs = sorted(int(m.split("=", 1)[1]) for m in self._markers(folder, "epoch="))
+        return [(e, self.read_mark(folder, e)) for e in epochs]
+
+    def read_epochs(self, name: str, schema: str) -> DataFrame:
+        p = self.path(name)
+        if not self.has_data(p):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.option("basePath", p).parquet(p)
+
     # ------------------------------------------------------------ load log
 
     def completed_loads(self) -> list[int]:
