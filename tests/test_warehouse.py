@@ -13,7 +13,7 @@ from tripmart.sinks.store import Store
 
 FAST = ["curated_upsert", "ingest_newer_wins", "curated_change_set", "stats_job",
         "user_stats_as_of", "raw_append", "jdbc_append", "jdbc_upsert",
-        "raw_partition_retention", "user_erasure"]
+        "raw_partition_retention", "user_erasure", "stats_upsert"]
 
 
 @pytest.mark.parametrize("name", FAST)

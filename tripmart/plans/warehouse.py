@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart import jobs
 from tripmart.entities import TRIPS, USERS
-from tripmart.operators import curate, metrics, versions
+from tripmart.operators import curate, metrics, replay, versions
 from tripmart.plans.curated import curated_trips
 from tripmart.session import scratch_path, use_utc
 from tripmart.sinks.jdbc import JdbcTarget, quote
@@ -227,3 +227,57 @@ def jdbc_upsert(spark: SparkSession, data_dir: str, target: JdbcTarget | None =
     incoming = typed.withColumn("_r", F.row_number().over(last)).where("_r = 1").drop("_r", "batch_id")
     target.upsert(incoming, "CURATED_TRIPS", "id", column_types="id VARCHAR(50)")
     return target.read("CURATED_TRIPS", timestamp_ntz=True).select(*curate.TYPED_TRIP_COLUMNS)
+
+
+def stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stats table after refreshing it by keyed upsert after every trip load.
+
+    Stated set-based instead of replaying every refresh: a user in the final result
+    holds the final statistics; a user who dropped out (all their completed trips
+    revised away) holds the statistics of the last state that still included them,
+    computed with that state's anchor. States are load positions; each load winner is
+    current from its load to the next load that replaces it, and the anchor of a state
+    is a range maximum over those intervals (``replay.range_max``).
+    """
+    use_utc(spark)
+    feed = read_feed(spark, data_dir, TRIPS)
+    rows = versions.version_rows(feed, TRIPS)
+    winners = versions.newest_per_key(rows, TRIPS, partition=("batch_id", "id"))
+    typed = jobs.curated_form(winners.where(curate.passes_contracts(TRIPS)), TRIPS)
+    # One row per load of the feed (a few thousand at most): its replay position.
+    loads = feed.select("batch_id").distinct().withColumn(
+        "pos", F.row_number().over(Window.orderBy("batch_id")) - 1
+    )
+    last = loads.select(F.max("pos") + 1).scalar()
+    per_id = Window.partitionBy("id").orderBy("pos")
+    current = (
+        typed.join(F.broadcast(loads), "batch_id")
+        .withColumn("next_pos", F.coalesce(F.lead("pos").over(per_id), last))
+    )
+    final = current.where(F.col("next_pos") == last).select(*curate.TYPED_TRIP_COLUMNS)
+    final_stats = metrics.user_stats(final)
+
+    seen = (
+        metrics.completed_by_user(current)
+        .groupBy("user")
+        .agg(F.max("next_pos").alias("gone_at"))
+    )
+    dropped = seen.where(F.col("gone_at") < last).select(
+        "user", (F.col("gone_at") - 1).alias("p")
+    )
+    anchors = replay.range_max(
+        current.select(F.col("pos").alias("lo"), F.col("next_pos").alias("hi"),
+                       F.col("updated_at").alias("value")),
+        dropped.select("p").distinct(),
+    )
+    their_trips = (
+        current.join(dropped, "user")
+        .where((F.col("pos") <= F.col("p")) & (F.col("p") < F.col("next_pos")))
+        .join(anchors, "p")
+    )
+    dropped_stats = metrics.user_stats(their_trips, anchor=F.col("best"))
+    store = _store(spark, "stats-upsert")
+    result = final_stats.unionByName(dropped_stats)
+    store.create_if_absent("stats", result.schema)
+    store.upsert("stats", result, "user")
+    return store.read("stats")

@@ -86,6 +86,42 @@ UNION ALL SELECT split_part(file_name, '/', 1), batch_id, count(*) FROM feed_lin
   WHERE line <> '' GROUP BY ALL"""
 
 
+# Replay of stats refreshes, spelled out per state: every load position's curated
+# table, its anchor, and each user's statistics in the last state that includes them.
+STATS_UPSERT_SQL = f"""WITH {_LOAD_WINNERS}
+, loads AS (SELECT batch_id, row_number() OVER (ORDER BY batch_id) - 1 AS pos
+  FROM (SELECT DISTINCT batch_id FROM trip_feed))
+, cur AS (SELECT w.*, l.pos, coalesce(lead(l.pos) OVER (PARTITION BY w.id ORDER BY l.pos),
+    (SELECT count(*) FROM loads)) AS next_pos FROM load_winners w JOIN loads l USING (batch_id))
+, states AS (SELECT pos AS p FROM loads)
+, state_anchor AS (SELECT s.p, max(c.updated_at) AS a FROM states s JOIN cur c
+    ON c.pos <= s.p AND s.p < c.next_pos GROUP BY s.p)
+, done AS (SELECT s.p, c.* FROM states s JOIN cur c ON c.pos <= s.p AND s.p < c.next_pos
+    WHERE c.reason = 'drop_off' AND c."user" IS NOT NULL)
+, last_state AS (SELECT "user", max(p) AS p FROM done GROUP BY "user")
+, mine AS (SELECT d.*, sa.a FROM done d JOIN last_state ls ON d."user" = ls."user" AND d.p = ls.p
+    JOIN state_anchor sa ON sa.p = d.p)
+, pairs AS (SELECT "user", driver, count(*) AS n FROM mine GROUP BY "user", driver)
+, fav AS (SELECT "user", driver AS frequent_driver, n AS trips_frequent_driver FROM pairs
+  QUALIFY row_number() OVER (PARTITION BY "user" ORDER BY n DESC, driver ASC NULLS LAST) = 1)
+, per AS (SELECT "user",
+    count(*) FILTER (WHERE updated_at > a - INTERVAL 30 DAY) AS c30,
+    count(*) FILTER (WHERE updated_at > a - INTERVAL 15 DAY) AS c15,
+    count(*) FILTER (WHERE updated_at > a - INTERVAL 7 DAY) AS c7,
+    max(updated_at) AS last_dop_off,
+    CAST(coalesce(sum(price), 0) * 100 AS HUGEINT) AS s, count(price) AS k
+  FROM mine GROUP BY "user")
+, per6 AS (SELECT *, CASE WHEN k > 0 THEN sign(s) * ((abs(s) * 20000 + k) // (2 * k)) END AS m6
+  FROM per)
+SELECT p."user", CAST(c30 AS INTEGER) AS count_30_days, CAST(c15 AS INTEGER) AS count_15_days,
+  CAST(c7 AS INTEGER) AS count_7_days, last_dop_off, f.frequent_driver,
+  CAST(f.trips_frequent_driver AS INTEGER) AS trips_frequent_driver,
+  CAST(CASE WHEN k > 0 THEN CAST(sign(m6) * ((abs(m6) * 2 + 10000) // 20000) AS DECIMAL(38,0)) / 100
+    END AS DECIMAL(10,2)) AS avg_price_trip
+FROM per6 p JOIN fav f ON p."user" = f."user"
+"""
+
+
 def warehouse_sql() -> dict[str, str]:
     """Reference SQL per store-backed query name."""
     return {
@@ -100,4 +136,5 @@ def warehouse_sql() -> dict[str, str]:
         "raw_partition_retention": RAW_PARTITION_RETENTION_SQL,
         "user_erasure": USER_ERASURE_SQL,
         "ingest_restart": INGEST_RESTART_SQL,
+        "stats_upsert": STATS_UPSERT_SQL,
     }
