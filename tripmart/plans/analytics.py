@@ -17,7 +17,7 @@ from tripmart.functions.routes import first_country, stops_from_json
 from tripmart.functions.text import clean_locale, clean_lower
 from tripmart.functions.times import days_before, hours_between, minutes_between, utc_day
 from tripmart.operators import metrics, sequences
-from tripmart.plans.curated import curated_trips, latest_text
+from tripmart.plans.curated import curated_trips, curated_trips_once, latest_text
 
 REVENUE = "decimal(20,2)"
 
@@ -46,7 +46,7 @@ def driver_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     riders, revenue and mean fare. Riders are counted from ``(driver, user)`` pairs
     so a busy driver is reduced on the map side before any shuffle.
     """
-    trips = curated_trips(spark, data_dir)
+    trips = curated_trips_once(spark, data_dir)
     anchor = metrics.activity_anchor(trips)
     done = metrics.completed(trips).where(F.col("driver").isNotNull()).withColumn(
         "_anchor", anchor
@@ -300,7 +300,7 @@ def users_without_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactive_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers marked active with no completed trip in the 30 days before the anchor."""
-    trips = curated_trips(spark, data_dir)
+    trips = curated_trips_once(spark, data_dir)
     anchor = metrics.activity_anchor(trips)
     last = (
         metrics.completed(trips)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.entities import CARS, DRIVERS, ENTITIES, TRIPS, USERS, Entity
 from tripmart.operators import curate, versions
+from tripmart.session import ensure_checkpoint_dir
 from tripmart.sources import json_lines
 from tripmart.sources.feeds import read_feed, read_feed_lines
 
@@ -32,6 +33,17 @@ def curated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def curated_trips_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated trips computed once and written to the shared checkpoint folder.
+
+    For plans that read the curated trips twice, such as every trailing-period metric
+    (once for the anchor, once for the counts): the newest-version shuffle then runs
+    once instead of twice, and the second read is a scan of the written rows.
+    """
+    ensure_checkpoint_dir(spark)
+    return curated_trips(spark, data_dir).checkpoint(eager=True)
+
+
 def latest_text(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """Newest version per id in the raw layer's text form, without ``batch_id``."""
     rows = latest_rows(spark, data_dir, entity)
