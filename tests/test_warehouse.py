@@ -72,3 +72,19 @@ def test_restart_keeps_each_load_once(spark, small_dir, scratch_dir):
     feed = source.rows("trips", list(range(1, 13))).groupBy("batch_id").count()
     assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, feed.collect()))
     assert store.completed_loads() == list(range(1, 13))
+
+
+def test_ingest_report_adds_up(spark, small_dir):
+    report = warehouse.ingest_job(spark, small_dir)
+    rows = {(r.entity, r.batch_id): r for r in report.collect()}
+    source = jobs.FeedSource(spark, small_dir)
+    for e in ("cars", "drivers", "users", "trips"):
+        feed = source.rows(e)
+        key = "_id" if e == "cars" else "id"
+        counts = {r.batch_id: r["count"] for r in feed.groupBy("batch_id").count().collect()}
+        ids = {r.batch_id: r.n for r in feed.where(f"{key} is not null and updated_at is not null")
+               .groupBy("batch_id").agg(F.countDistinct(key).alias("n")).collect()}
+        for b, n in counts.items():
+            r = rows[(e, b)]
+            assert r.raw_rows == n
+            assert r.upserted + r.quarantined == ids.get(b, 0)
