@@ -73,14 +73,36 @@ def overlapping_pairs(rows: DataFrame, key: str, id_col: str, start: str, end: s
     spread = iv.select(
         "key", "id", "s", "e", "d0", F.explode(F.sequence("d0", "d1")).alias("day")
     ).withColumn("home", F.col("day") == F.col("d0"))
+    busy = _days_with_overlaps(iv)
     return (
-        spread.select("key", "day", "id", "s", "e", "home")
+        spread.join(busy, ["key", "day"], "left_semi")
+        .select("key", "day", "id", "s", "e", "home")
         .groupBy("key", "day")
         .applyInArrow(_sweep_pairs, PAIR_SCHEMA)
         .withColumnRenamed("key", key)
     )
 
 
+def _days_with_overlaps(iv: DataFrame) -> DataFrame:
+    """``(key, day)`` groups holding a row that overlaps an earlier row of its key.
+
+    A row overlaps some earlier row exactly when its start is before the greatest end
+    of the rows before it (by start, then id). That running maximum is computed per
+    ``(key, day of start)`` and offset by the greatest end of earlier days, so only
+    the groups that can hold a pair reach the sweep.
+    """
+    per_day = iv.groupBy("key", F.col("d0").alias("day")).agg(F.max("e").alias("de"))
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.withColumn("prior_end", F.max("de").over(earlier)).drop("de")
+    before = Window.partitionBy("key", "day").orderBy("s", "id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    rows = iv.withColumnRenamed("d0", "day").join(per_day, ["key", "day"], "inner")
+    run_end = F.greatest(F.max("e").over(before), F.col("prior_end"))
+    flagged = rows.withColumn("_run_end", run_end)
+    return flagged.where(F.col("s") < F.col("_run_end")).select("key", "day").distinct()
+
+
 def concurrency_peaks(rows: DataFrame, start: str, end: str) -> DataFrame:
     """Per UTC day with something in progress: ``peak``, the most intervals in progress
     at one instant (``start <= t < end``), and ``peak_at``, the earliest such instant.
