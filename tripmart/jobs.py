@@ -43,11 +43,14 @@ class FeedSource:
         self.data_dir = data_dir
         self.parsed = parsed
         self.lines = lines and _exists(spark, table_path(data_dir, "feed_lines"))
+        self._loads: list[int] | None = None
 
     def loads(self) -> list[int]:
         """All load ids in arrival order (one row per load cycle, a small table)."""
-        cal = read_load_batches(self.spark, self.data_dir).select("batch_id").distinct()
-        return sorted(r["batch_id"] for r in cal.collect())
+        if self._loads is None:
+            cal = read_load_batches(self.spark, self.data_dir).select("batch_id").distinct()
+            self._loads = sorted(r["batch_id"] for r in cal.collect())
+        return list(self._loads)
 
     def rows(self, entity: Entity | str, loads: Sequence[int] | None = None) -> DataFrame:
         """Schema columns plus ``batch_id`` of the entity's rows in ``loads``."""
