@@ -88,3 +88,17 @@ def test_ingest_report_adds_up(spark, small_dir):
             r = rows[(e, b)]
             assert r.raw_rows == n
             assert r.upserted + r.quarantined == ids.get(b, 0)
+
+
+def test_quarantine_report_counts_broken_contracts(spark, small_dir):
+    from tripmart.entities import ENTITIES
+    from tripmart.operators import curate, versions
+
+    got = {r.entity: r.n for r in warehouse.quarantine_report(spark, small_dir)
+           .groupBy("entity").agg(F.sum("rows").alias("n")).collect()}
+    source = jobs.FeedSource(spark, small_dir)
+    for name, e in ENTITIES.items():
+        rows = versions.version_rows(source.rows(e), e)
+        winners = versions.newest_per_key(rows, e, partition=("batch_id", "id"))
+        expected = curate.contract_violations(versions.times_as_text(winners, e), e).count()
+        assert got.get(name, 0) == expected

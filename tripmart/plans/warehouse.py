@@ -281,3 +281,31 @@ def stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store.create_if_absent("stats", result.schema)
     store.upsert("stats", result, "user")
     return store.read("stats")
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused ids per load, entity and broken contract after ingesting every load:
+    the operational view of the curated contracts (which feed sends what bad values).
+    """
+    store = _store(spark, "quarantine-report")
+    jobs.ingest(spark, jobs.FeedSource(spark, data_dir), store)
+    parts = []
+    for e in ("cars", "drivers", "users", "trips"):
+        path = store.path("quarantine", e)
+        if not store.has_data(path):
+            continue
+        refused = store.read_loads(f"quarantine/{e}")
+        parts.append(
+            refused.select("batch_id", F.explode("broken").alias("b"))
+            .groupBy("batch_id", F.col("b.column_name").alias("column_name"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(e).alias("entity"), "batch_id", "column_name", "rows")
+        )
+    if not parts:
+        return spark.createDataFrame(
+            [], "entity string, batch_id long, column_name string, rows long"
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
