@@ -102,3 +102,19 @@ def test_quarantine_report_counts_broken_contracts(spark, small_dir):
         winners = versions.newest_per_key(rows, e, partition=("batch_id", "id"))
         expected = curate.contract_violations(versions.times_as_text(winners, e), e).count()
         assert got.get(name, 0) == expected
+
+
+def test_jdbc_failed_merge_rolls_back(spark):
+    from tripmart.plans.warehouse import embedded_target
+    from tripmart.sinks.jdbc import quote
+
+    target = embedded_target(spark)
+    target.create_if_absent("T", f"{quote('id')} VARCHAR(10) NOT NULL PRIMARY KEY, {quote('v')} INT")
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
+    target.upsert(first, "T", "id", column_types="id VARCHAR(10)")
+    before = sorted(map(tuple, target.read("T").collect()))
+    # made-up bad load: a repeated id breaks the key after the delete has run
+    bad = spark.createDataFrame([("b", 5), ("b", 6)], "id string, v int")
+    with pytest.raises(Exception):
+        target.upsert(bad, "T", "id", column_types="id VARCHAR(10)")
+    assert sorted(map(tuple, target.read("T").collect())) == before == [("a", 1), ("b", 2)]
