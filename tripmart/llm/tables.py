@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripmart.session import scratch_path, use_utc
 
@@ -56,3 +57,13 @@ def text_slices(
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def add_columns(frame: DataFrame, run: Callable, added: str) -> DataFrame:
+    """``frame`` with the columns ``added`` (as DDL) that ``run`` appends to its Arrow batches.
+
+    Columns of the same names are replaced.
+    """
+    fields = StructType.fromDDL(added).fields
+    kept = frame.drop(*(f.name for f in fields))
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, *fields]))
