@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,7 @@ _PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\
 
 
 class WordTokens:
-    """Token ids of texts, word by word.
+    """Token ids of texts, word by word; signs next to a word are looked up on their own.
 
     The vocabulary drops white space, never merges across it and folds case, so a text's
     ids are those of its words. Splitting happens here; merging is the tokenizer's.
@@ -49,7 +48,7 @@ class WordTokens:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in plain]
         self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
-        self.words, self.piece = SpanIds(self._word), lru_cache(300_000)(self._piece)
+        self.words = SpanIds(self._word)
 
     def _word(self, word: bytes) -> list[int]:
         if word.isalpha():
@@ -60,17 +59,14 @@ class WordTokens:
         else:
             text = unicodedata.normalize("NFC", text).lower()
             pieces = [p.encode() for p in _PRETOKENS.findall(text)]
-        return [i for p in pieces for i in self.piece(p)]
-
-    def _piece(self, piece: bytes) -> tuple[int, ...]:
-        return tuple(t.id for t in self.model.tokenize(piece.decode("latin-1").translate(self.letters)))
+        return [t.id for p in pieces for t in self.model.tokenize(p.decode("latin-1").translate(self.letters))]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the number of ids of each text."""
         special = pa.compute.match_substring(texts, "<|").fill_null(False)
         rest = pa.compute.if_else(special, "", texts)
         data, bounds = text_bytes(rest)
-        hashes, starts, ends, cuts = words(data, bounds)
+        hashes, starts, ends, cuts = words(data, bounds, split_signs=True)
         ids, sizes = self.words.look_up(hashes, data, starts, ends)
         sizes = np.diff(np.concatenate([[0], np.cumsum(sizes)])[cuts])
         if pa.compute.any(special).as_py():  # a special token's own text is that token

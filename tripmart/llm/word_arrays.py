@@ -16,6 +16,8 @@ _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Letters are 1 and signs and digits 2; apostrophes and non-ASCII bytes are neither.
+_KIND = np.array([0 if b > 126 or b <= 32 or b == 39 else 1 if chr(b).isalpha() else 2 for b in range(256)], np.uint8)
 _EXACT = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED = _EXACT.copy()
 _FOLDED[ord("A") : ord("Z") + 1] = _FOLDED[ord("a") : ord("z") + 1]
@@ -53,11 +55,19 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first byte and end of every word, and each text's bounds in these arrays."""
+def words(
+    data: np.ndarray, bounds: np.ndarray, split_signs: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word, and each text's bounds in these arrays.
+
+    With ``split_signs``, a word also ends between an ASCII letter and an ASCII sign or digit.
+    """
     inside = ~_SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
+    if split_signs:
+        kind = _KIND[data]
+        first[1:] |= (kind[1:] ^ kind[:-1]) == 3
     cuts = bounds[(bounds > 0) & (bounds < len(data))]
     first[cuts] = inside[cuts]
     last = inside.copy()
@@ -90,7 +100,7 @@ class SpanIds:
     starts anew, which bounds its memory.
     """
 
-    def __init__(self, encode, most: int = 1_000_000):
+    def __init__(self, encode, most: int = 3_000_000):
         self.encode, self.most = encode, most
         self._empty()
 
