@@ -10,8 +10,10 @@ Signatures are kept as bit planes (one 64-bit integer holds one bit of all 64 va
 lets the JVM count differing values with a few integer operations.
 
 Large groups of copies never become all their pairs. Documents with the same set count as
-one. Then each bucket first links its members to one of them; only members of a bucket that
-this leaves in different components are compared with each other.
+one. A shingle that no other candidate has can't be shared, which bounds a document's
+similarity to any other. Each bucket first links its members to the one that shares most;
+only members that this leaves in different components, and whose bounds still allow a link,
+are compared with each other.
 """
 
 from __future__ import annotations
@@ -90,6 +92,17 @@ def _shingle_sets(width: int):
     return run
 
 
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and shingle, with 32 bits of its hash."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            found = [np.frombuffer(s.as_buffer(), np.uint64) >> np.uint64(32) for s in part.column("shingles")]
+            docs = np.repeat(part.column("doc_id").to_numpy(), [len(f) for f in found])
+            codes = np.concatenate(found).astype(np.uint32).view(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(docs)], ["code", "doc_id"])
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,66 +160,85 @@ def near_duplicates(
         full.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), *(F.first(p).alias(p) for p in PLANES)), "classes"
     )
     buckets = _buckets(classes)
-    heads = buckets.groupBy("bucket").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
-    ).where("low < high")
-    shared = scratch.save(buckets.join(heads, "bucket"), "buckets")
+    several = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = scratch.save(buckets.join(several.select("bucket"), "bucket", "left_semi"), "buckets")
+
+    sets = scratch.save(
+        documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+            _shingle_sets(shingle_words), "doc_id long, shingles binary"
+        ),
+        "sets",
+    )
+    # Two shingles with the same 32 bits only make a document seem to share more.
+    own = (
+        sets.mapInArrow(_codes, "code int, doc_id long")
+        .groupBy("code")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
+        .where("doc_id = other")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+    )
+    facts = scratch.save(
+        classes.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
+        .join(own, "doc_id", "left")
+        .select("doc_id", F.struct("n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"), *PLANES).alias("s")),
+        "facts",
+    )
 
-    signature_of = classes.select("doc_id", F.struct("n_shingles", *PLANES).alias("s"))
+    def may_link(a: str, b: str) -> Column:
+        """Whether sizes and common shingles allow two documents to be similar enough."""
+        most = F.least(f"{a}.common", f"{b}.common")
+        return 100 * most >= similar_percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - most)
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """Confirm candidate pairs (a, b), of which the signatures pass first."""
-        near = scratch.save(
-            pairs.join(signature_of.select(F.col("doc_id").alias("a"), F.col("s").alias("sa")), "a")
-            .join(signature_of.select(F.col("doc_id").alias("b"), F.col("s").alias("sb")), "b")
-            .where(_different("sa", "sb") <= MAX_DIFFERENT)
-            .where(
-                100 * F.least("sa.n_shingles", "sb.n_shingles")
-                >= similar_percent * F.greatest("sa.n_shingles", "sb.n_shingles")
-            )
-            .select("a", "b"),
-            f"{name}-candidates",
+        near = (
+            pairs.join(facts.select(F.col("doc_id").alias("a"), F.col("s").alias("sa")), "a")
+            .join(facts.select(F.col("doc_id").alias("b"), F.col("s").alias("sb")), "b")
+            .where(may_link("sa", "sb") & (_different("sa", "sb") <= MAX_DIFFERENT))
+            .select("a", "b")
         )
-        used = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-        sets = scratch.save(
-            documents.join(used, "doc_id", "left_semi").mapInArrow(
-                _shingle_sets(shingle_words), "doc_id long, shingles binary"
-            ),
-            f"{name}-sets",
-        )
-        confirmed = scratch.save(
+        return scratch.save(
             near.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
             .mapInArrow(_confirm(similar_percent), "a long, b long"),
             name,
         )
-        scratch.drop(f"{name}-sets", f"{name}-candidates")
-        return confirmed
 
-    stars = shared.select(F.col("low").alias("a"), F.col("doc_id").alias("b")).union(
-        shared.select("doc_id", "high")
+    member = shared.select("bucket", "doc_id").join(
+        facts.select("doc_id", F.col("s.n_shingles").alias("n"), F.col("s.common").alias("common")), "doc_id"
+    )
+    # No partner is smaller than the smallest of the bucket or than a similar set can be.
+    least = F.greatest(F.col("smallest"), F.ceil(F.col("n") * similar_percent / 100))
+    can_link = 100 * F.col("common") >= similar_percent * (F.col("n") + least - F.col("common"))
+    centres = member.groupBy("bucket").agg(
+        F.max(F.struct((F.col("common") / F.col("n")).alias("share"), (-F.col("doc_id")).alias("id"))).alias("centre"),
+        F.min("n").alias("smallest"),
+    )
+    member = scratch.save(
+        member.join(centres, "bucket").where(can_link).select("bucket", "doc_id", "n", "common", (-F.col("centre.id")).alias("centre")),
+        "members",
     )
-    first = links(stars.where("a < b").distinct(), "star-links")
+    stars = member.where("doc_id != centre").select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")
+    )
+    first = links(stars.distinct(), "star-links")
     label = connected_components(first)
     labelled = scratch.save(
-        shared.select("bucket", "doc_id")
-        .join(label.select(F.col("node").alias("doc_id"), "label"), "doc_id", "left")
+        member.join(label.select(F.col("node").alias("doc_id"), "label"), "doc_id", "left")
         .withColumn("label", F.coalesce("label", "doc_id")),
         "labelled",
     )
     split = labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
     open_ = labelled.join(split.select("bucket"), "bucket", "left_semi")
-    tried = shared.select("bucket", "low", "high").distinct()
+    one, other = (open_.select("bucket", "centre", F.struct("doc_id", "label", F.col("n").alias("n_shingles"), "common").alias(x)) for x in "xy")
     rest = (
-        open_.select("bucket", F.col("doc_id").alias("a"), F.col("label").alias("la"))
-        .join(open_.select("bucket", F.col("doc_id").alias("b"), F.col("label").alias("lb")), "bucket")
-        .where("a < b and la != lb")
-        .join(tried, "bucket")
-        .where("a != low and b != high")
-        .select("a", "b")
-        .distinct()
+        one.join(other.drop("centre"), "bucket")
+        .where("x.doc_id < y.doc_id and x.label != y.label and x.doc_id != centre and y.doc_id != centre")
+        .where(may_link("x", "y"))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
-    second = links(rest, "cross-links")
+    second = links(rest.distinct(), "cross-links")
     component = connected_components(first.union(second))
 
     answer = (
@@ -217,7 +249,9 @@ def near_duplicates(
         .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
     )
     answer = scratch.save(answer, "answer")
-    scratch.drop("sketches", "classes", "buckets", "labelled", "star-links", "cross-links")
+    scratch.drop(
+        "sketches", "classes", "buckets", "sets", "facts", "members", "labelled", "star-links", "cross-links"
+    )
     return answer
 
 
