@@ -16,7 +16,7 @@ from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality import fit_grades, grade_documents, rated_documents
 from tripmart.llm.secrets import masked
-from tripmart.llm.tables import Scratch, table
+from tripmart.llm.tables import Scratch, if_small, table
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(if_small(copies), "doc_id", "left_anti").select(*docs.columns)
 
 
 def secret_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import Scratch, table, text_slices
+from tripmart.llm.tables import Scratch, if_small, table, text_slices
 from tripmart.llm.word_arrays import shingles, text_bytes, words
 from tripmart.operators.graph import connected_components
 
@@ -163,8 +163,9 @@ def near_duplicates(
     several = buckets.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     shared = scratch.save(buckets.join(several.select("bucket"), "bucket", "left_semi"), "buckets")
 
+    candidates = scratch.save(shared.select("doc_id").distinct(), "candidates")
     sets = scratch.save(
-        documents.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        documents.join(if_small(candidates), "doc_id", "left_semi").mapInArrow(
             _shingle_sets(shingle_words), "doc_id long, shingles binary"
         ),
         "sets",
@@ -179,7 +180,7 @@ def near_duplicates(
         .agg(F.count("*").alias("own"))
     )
     facts = scratch.save(
-        classes.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
+        classes.join(candidates, "doc_id", "left_semi")
         .join(own, "doc_id", "left")
         .select("doc_id", F.struct("n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"), *PLANES).alias("s")),
         "facts",
@@ -250,7 +251,7 @@ def near_duplicates(
     )
     answer = scratch.save(answer, "answer")
     scratch.drop(
-        "sketches", "classes", "buckets", "sets", "facts", "members", "labelled", "star-links", "cross-links"
+        "sketches", "classes", "buckets", "candidates", "sets", "facts", "members", "labelled", "star-links", "cross-links"
     )
     return answer
 

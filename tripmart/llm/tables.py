@@ -7,18 +7,29 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.session import scratch_path, use_utc
 
 #: Text bytes that one step inside a task handles at once, unless a single text is longer.
 SLICE_BYTES = 2 << 20
+#: Rows of ids, about 16 MB, up to which ``if_small`` broadcasts.
+SMALL_ROWS = 1_000_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_utc(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def if_small(ids: DataFrame) -> DataFrame:
+    """Mark a saved table of ids for broadcast if its row count is small; else leave it be.
+
+    Joined with whole texts, this spares their shuffle.
+    """
+    return F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids
+
+
 class Scratch:
     """Parquet tables of one run under the shared checkpoint folder.
 
