@@ -12,6 +12,7 @@ import pytest
 
 from tripmart.entities import ENTITIES
 from tripmart.plans import curated
+from tripmart.sources import json_lines
 
 _TS = re.compile(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?( UTC|Z|[+-]\d{2}:\d{2})$")
 
@@ -85,3 +86,19 @@ def test_scan_malformed_matches_brute_force(spark, odd_dir):
             if bad:
                 want.append((line_id, entity, f.name, "bad_value"))
     assert got == sorted(want)
+
+
+def test_times_are_read_in_the_stated_forms_only(spark, tmp_path):
+    """Made-up lines: other time texts are NULL in the scan and reported as damage."""
+    good = ["2026-06-28 10:00:00.123 UTC", "2026-06-28 10:00:00", "2026-06-28T12:00:00+02:00", "2026-06-28T10:00:00Z"]
+    bad = ["2026", "12:30", "2026-06-28", "10:00:00 Europe/Madrid", "2026-06-28 10:00:00 Europe/Madrid", "2026-13-40 10:00:00"]
+    texts = [json.dumps({"id": str(i), "updated_at": t}) for i, t in enumerate([*good, *bad])] + ['{"id": "n", "updated_at": 2026}']
+    lines = spark.createDataFrame([(i, 477, "users/x/1.jsonl", t) for i, t in enumerate(texts)], "line_id long, batch_id long, file_name string, line string")
+    times = [r.updated_at for r in json_lines.scan_entity(lines, "users").orderBy("line_id").collect()]
+    assert all(t is not None and t.hour == 10 for t in times[:4])
+    assert times[4:] == [None] * 7
+    found = json_lines.malformed_fields(lines).collect()
+    assert sorted((r.line_id, r.field, r.problem) for r in found) == [(i, "updated_at", "bad_value") for i in range(4, 11)]
+    (tmp_path / "users.jsonl").write_text("\n".join(texts))
+    files = json_lines.read_json_files(spark, str(tmp_path), "users")
+    assert files.where("updated_at is not null").count() == 4 and files.count() == len(texts)

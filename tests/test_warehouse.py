@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
 from tripmart import jobs
+from tripmart.entities import ENTITIES
 from tripmart.plans import warehouse
 from tripmart.plans.warehouse_sql import warehouse_sql
 from tripmart.sinks.store import Store
@@ -65,13 +68,14 @@ def test_restart_keeps_each_load_once(spark, small_dir, scratch_dir):
     store = Store(spark, scratch_dir)
     source = jobs.FeedSource(spark, small_dir)
     with pytest.raises(jobs.LoadInterrupted):
-        jobs.ingest(spark, source, store, max_loads=12, stop_after_raw=lambda loads: True)
-    assert store.completed_loads() == []
+        jobs.ingest(spark, source, store, max_loads=12, stop_at=1)
+    assert store.completed_loads("trips") == []
     jobs.ingest(spark, source, store, max_loads=12)
     raw = store.read_loads("raw/trips").groupBy("batch_id").count()
-    feed = source.rows("trips", list(range(1, 13))).groupBy("batch_id").count()
+    done = store.completed_loads("trips")
+    feed = source.rows("trips", done).groupBy("batch_id").count()
     assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, feed.collect()))
-    assert store.completed_loads() == list(range(1, 13))
+    assert done and done == source.loads("trips")[: len(done)]
 
 
 def test_ingest_report_adds_up(spark, small_dir):
@@ -118,3 +122,42 @@ def test_jdbc_failed_merge_rolls_back(spark):
     with pytest.raises(Exception):
         target.upsert(bad, "T", "id", column_types="id VARCHAR(10)")
     assert sorted(map(tuple, target.read("T").collect())) == before == [("a", 1), ("b", 2)]
+
+
+def test_no_load_is_lost(spark, scratch_dir):
+    """Made-up loads: one entity first, then all, and a load that arrives after later ones."""
+    def source(loads):
+        found = jobs.FeedSource(spark, scratch_dir, lines=False)
+        found.rows = lambda entity, only=None: _made_up_rows(spark, entity, loads, only)
+        return found
+
+    store = Store(spark, scratch_dir + "/store")
+    jobs.ingest(spark, source([1, 3]), store, entities=["users"])
+    jobs.ingest(spark, source([1, 3]), store, entities=["users", "drivers"])
+    jobs.ingest(spark, source([1, 2, 3]), store, entities=["users", "drivers"])
+    for name in ("users", "drivers"):
+        assert sorted(r.id for r in store.read(f"curated/{name}").collect()) == ["k1", "k2", "k3"]
+        raw = store.read_loads(f"raw/{name}")
+        assert sorted(r.batch_id for r in raw.collect()) == [1, 2, 3]
+        assert dict(raw.dtypes)["batch_id"] == "bigint"
+
+
+def _made_up_rows(spark, entity, loads, only):
+    e = entity if not isinstance(entity, str) else ENTITIES[entity]
+    rows = spark.createDataFrame([(b, f"k{b}") for b in loads if only is None or b in only], "batch_id long, id string")
+    for f in e.schema:
+        if f.name != "id":
+            value = F.lit("2026-05-01 10:00:00") if f.dataType.typeName() == "timestamp" else F.lit(None)
+            rows = rows.withColumn(f.name, value.cast(f.dataType))
+    return rows
+
+
+def test_retired_loads_leave_the_disk_and_can_come_back(spark, scratch_dir):
+    store = Store(spark, scratch_dir)
+    rows = spark.createDataFrame([("x", 1), ("y", 2)], "id string, batch_id long")
+    store.write_loads("raw/t", rows)
+    store.retire_loads("raw/t", rows.where("batch_id = 1"))
+    assert [r.id for r in store.read_loads("raw/t").collect()] == ["y"]
+    assert not os.path.exists(os.path.join(scratch_dir, "raw/t/batch_id=1"))
+    store.write_loads("raw/t", rows.where("batch_id = 1"))
+    assert sorted(r.id for r in store.read_loads("raw/t").collect()) == ["x", "y"]

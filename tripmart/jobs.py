@@ -24,7 +24,7 @@ from tripmart.entities import ENTITIES, LOAD_ORDER, TRIPS, Entity
 from tripmart.operators import curate, metrics, versions
 from tripmart.sinks.store import Store
 from tripmart.sources import json_lines
-from tripmart.sources.feeds import read_feed, read_feed_lines, read_load_batches, table_path
+from tripmart.sources.feeds import read_feed, read_feed_lines, table_path
 from tripmart.session import use_utc
 
 REPLACE = "replace"
@@ -43,14 +43,14 @@ class FeedSource:
         self.data_dir = data_dir
         self.parsed = parsed
         self.lines = lines and _exists(spark, table_path(data_dir, "feed_lines"))
-        self._loads: list[int] | None = None
+        self._loads: dict[str, list[int]] = {}
 
-    def loads(self) -> list[int]:
-        """All load ids in arrival order (one row per load cycle, a small table)."""
-        if self._loads is None:
-            cal = read_load_batches(self.spark, self.data_dir).select("batch_id").distinct()
-            self._loads = sorted(r["batch_id"] for r in cal.collect())
-        return list(self._loads)
+    def loads(self, entity: str) -> list[int]:
+        """Ids of the loads that hold rows of ``entity``, in order (few ids, whatever the rows)."""
+        if entity not in self._loads:
+            found = self.rows(entity).select("batch_id").distinct().collect()
+            self._loads[entity] = sorted(r["batch_id"] for r in found)
+        return list(self._loads[entity])
 
     def rows(self, entity: Entity | str, loads: Sequence[int] | None = None) -> DataFrame:
         """Schema columns plus ``batch_id`` of the entity's rows in ``loads``."""
@@ -153,29 +153,38 @@ def ingest(
     entities: Iterable[str] = LOAD_ORDER,
     mode: str = REPLACE,
     max_loads: int | None = None,
-    stop_after_raw: Callable[[list[int]], bool] | None = None,
+    stop_at: int | None = None,
 ) -> DataFrame:
     """Job 1: load the pending loads of ``source`` into ``store``.
 
     Returns the run's report: one row per entity and load with rows,
-    ``raw_rows``, ``upserted`` and ``quarantined``. ``stop_after_raw`` may stop the run
-    after the raw append (for restart drills); a later run resumes from the first load
-    not yet completed and replaces that load's raw partition.
+    ``raw_rows``, ``upserted`` and ``quarantined``. ``stop_at`` interrupts the run between
+    the raw append and the curated write of that load (for restart drills); a later run
+    resumes from the first load not yet completed and replaces its raw partition. Completion is logged per
+    entity, and only for loads that had rows, so an entity left out of a run or a load that
+    arrives late is picked up by the next run.
     """
     ents = [ENTITIES[e] for e in entities]
-    done = set(store.completed_loads())
-    pending = [b for b in source.loads() if b not in done]
+    waiting = {e.name: sorted(set(source.loads(e.name)) - set(store.completed_loads(e.name))) for e in ents}
+    pending = sorted(set().union(*waiting.values()))
     if max_loads is not None:
         pending = pending[:max_loads]
+    own = {name: [b for b in loads if b in set(pending)] for name, loads in waiting.items()}
+    ents = [e for e in ents if own[e.name]]
     if not pending:
         return spark.createDataFrame(
             [], "entity string, batch_id long, raw_rows long, upserted long, quarantined long"
         )
 
-    rows = {e.name: versions.version_rows(source.rows(e, pending), e) for e in ents}
+    rows = {e.name: versions.version_rows(source.rows(e, own[e.name]), e) for e in ents}
     _each(ents, lambda e: store.write_loads(f"raw/{e.name}", versions.times_as_text(rows[e.name], e)))
-    if stop_after_raw is not None and stop_after_raw(pending):
-        raise LoadInterrupted(f"stopped after the raw append of loads {pending[0]}..{pending[-1]}")
+    stopped = stop_at is not None and stop_at in pending
+    if stopped:
+        own = {name: [b for b in loads if b < stop_at] for name, loads in own.items()}
+        ents = [e for e in ents if own[e.name]]
+        rows = {e.name: rows[e.name].where(F.col("batch_id") < stop_at) for e in ents}
+    if not ents:
+        raise LoadInterrupted(f"stopped after the raw append of load {stop_at}")
 
     staging = store.new_staging()
     try:
@@ -187,9 +196,12 @@ def ingest(
         report.withColumn("run_at", run_at).coalesce(1).write.mode("append").parquet(
             store.path("_reports")
         )
-        store.mark_completed(pending)
+        for e in ents:
+            store.mark_completed(e.name, own[e.name])
     finally:
         store.drop_staging(staging)
+    if stopped:
+        raise LoadInterrupted(f"stopped after the raw append of load {stop_at}")
     return load_report(store).where(F.col("batch_id").isin(pending))
 
 
@@ -263,8 +275,10 @@ def erase_user(spark: SparkSession, store: Store, user_id: str) -> None:
     """
     staging = store.new_staging()
     try:
-        for name, col in (("raw/users", "id"), ("raw/trips", "user")):
-            if not store.exists(store.path(name)):
+        for name, col in (
+            ("raw/users", "id"), ("raw/trips", "user"), ("quarantine/users", "id"), ("quarantine/trips", "user")
+        ):
+            if not store.has_data(store.path(name)):
                 continue
             raw = store.read_loads(name)
             raw.where(F.col(col) == user_id).select("batch_id").distinct().write.parquet(
@@ -283,6 +297,7 @@ def erase_user(spark: SparkSession, store: Store, user_id: str) -> None:
             if store.has_table(name):
                 t = store.read(name)
                 store.replace(name, t.where(F.col(col).isNull() | (F.col(col) != user_id)))
+                store.keep_newest(name)
     finally:
         store.drop_staging(staging)
 

@@ -8,12 +8,13 @@ checkpoint folder (``spark.checkpoint.dir``), runs the jobs on the feeds in
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart import jobs
-from tripmart.entities import TRIPS, USERS
+from tripmart.entities import LOAD_ORDER, TRIPS, USERS
 from tripmart.operators import curate, metrics, replay, versions
 from tripmart.plans.curated import curated_trips
 from tripmart.session import scratch_path, use_utc
@@ -98,27 +99,14 @@ def ingest_restart(spark: SparkSession, data_dir: str, every: int = 10) -> DataF
     """
     store = _store(spark, "restart")
     source = jobs.FeedSource(spark, data_dir)
-    interrupted: set[int] = set()
-
-    def stop(pending: list[int]) -> bool:
-        marks = [b for b in pending if b % every == 0 and b not in interrupted]
-        if marks:
-            interrupted.add(marks[0])
-            return True
-        return False
-
-    loads = source.loads()
-    while True:
-        done = set(store.completed_loads())
-        pending = [b for b in loads if b not in done]
-        if not pending:
-            break
-        upto = next((b for b in pending if b % every == 0), pending[-1])
-        chunk = len([b for b in pending if b <= upto])
-        try:
-            jobs.ingest(spark, source, store, max_loads=chunk, stop_after_raw=stop)
-        except jobs.LoadInterrupted:
-            continue
+    loads = sorted(set().union(*(source.loads(e) for e in LOAD_ORDER)))
+    for stop in [b for b in loads if b % every == 0]:
+        # Goes on from the load where the last run stopped, straight to the next stop.
+        done = set(store.completed_loads("trips"))
+        chunk = len([b for b in loads if b <= stop and b not in done])
+        with suppress(jobs.LoadInterrupted):
+            jobs.ingest(spark, source, store, max_loads=chunk, stop_at=stop)
+    jobs.ingest(spark, source, store)
     out = None
     for e in ("cars", "drivers", "users", "trips"):
         counts = store.read_loads(f"raw/{e}").groupBy("batch_id").agg(

@@ -5,21 +5,23 @@ Layout under ``root`` (any Hadoop file system path the cluster shares):
 - ``raw/<entity>``: every delivered row in raw text form, partitioned by ``batch_id``.
   Writes use dynamic partition overwrite, so rerunning a load replaces exactly that
   load's partition and leaves the others alone. Loads retired by a retention policy
-  are listed in ``_retired/raw/<entity>`` and no longer read.
+  are listed in ``_retired/raw/<entity>`` and no longer read until delivered again.
 - ``curated/<entity>`` and ``stats``: keyed tables kept as numbered versions
   ``v000001, v000002, ...``. A write produces a complete new version and only then
   creates its marker file in ``_commits``; readers take the newest committed version. A
   write that fails leaves the previous version current, and a reader never sees a half
   written table. One writer at a time is assumed.
 - ``quarantine/<entity>``: refused rows with the contracts they broke, by load.
-- ``_loads``: one marker file per load whose curated write completed, for restarts.
+- ``_loads/<entity>``: one marker file per load whose rows of that entity are curated.
 
-Nothing is ever deleted by the store except the staging folder a run creates for
-itself; old versions remain for audits until an operator removes them.
+The store deletes only what the same run wrote: staging folders, retired loads of tables
+that it created, and versions that ``keep_newest`` is asked to drop. Files of earlier runs
+stay until an operator removes them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = use_utc(spark)
         self.root = root.rstrip("/")
+        self._created: set[str] = set()
 
     # ------------------------------------------------------------ paths and files
 
@@ -115,6 +118,7 @@ class Store:
         """Write ``rows`` as the next version of ``name`` and commit it."""
         v = (self._committed(name) or 0) + 1
         rows.write.mode("errorifexists").parquet(self.path(name, f"v{v:06d}"))
+        self._created.add(self.path(name, f"v{v:06d}"))
         self._touch(self.path(name, COMMITS, f"v{v:06d}"))
         return v
 
@@ -138,10 +142,24 @@ class Store:
         """Make ``rows`` the whole content of ``name`` (a new version)."""
         return self.write_version(name, rows)
 
+    def keep_newest(self, name: str) -> None:
+        """Delete the older versions of a keyed table that this run wrote."""
+        for v in range(1, self._committed(name) or 1):
+            if (path := self.path(name, f"v{v:06d}")) in self._created:
+                self._remove_own(path)
+
     # ------------------------------------------------------------ load-partitioned tables
 
     def write_loads(self, name: str, rows: DataFrame) -> None:
-        """Write rows partitioned by ``batch_id``; loads present replace their partition."""
+        """Write rows partitioned by ``batch_id``; loads present replace their partition.
+
+        Retired loads among them are read again.
+        """
+        if not self.exists(self.path(name)):
+            self._created.add(self.path(name))
+        if retired := self.retired_loads(name):
+            back = rows.select("batch_id").distinct().where(F.col("batch_id").isin(retired))
+            self._log_retired(name, back, False)
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -150,11 +168,17 @@ class Store:
         )
 
     def retired_loads(self, name: str) -> list[int]:
-        """Loads retired from a load-partitioned table (bounded by the number of loads)."""
+        """Loads whose last entry in the log is a retirement (bounded by the number of loads)."""
         p = self.path("_retired", name)
         if not self.exists(p):
             return []
-        return [r["batch_id"] for r in self.spark.read.parquet(p).distinct().collect()]
+        log = self.spark.read.parquet(p).groupBy("batch_id").agg(F.max_by("retired", "at").alias("retired"))
+        return [r["batch_id"] for r in log.where("retired").collect()]
+
+    def _log_retired(self, name: str, batch_ids: DataFrame, retired: bool) -> None:
+        now = F.lit(time.time_ns())
+        batch_ids.select(F.col("batch_id").cast("long"), F.lit(retired).alias("retired"), now.alias("at")).distinct(
+        ).write.mode("append").parquet(self.path("_retired", name))
 
     def read_loads(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Rows of a load-partitioned table, retired loads excluded."""
@@ -164,13 +188,19 @@ class Store:
                 raise FileNotFoundError(f"table {name} does not exist under {self.root}")
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.option("basePath", p).parquet(p)
+        rows = rows.withColumn("batch_id", F.col("batch_id").cast("long"))
         retired = self.retired_loads(name)
         return rows.where(~F.col("batch_id").isin(retired)) if retired else rows
 
     def retire_loads(self, name: str, batch_ids: DataFrame) -> None:
-        """Stop reading the given loads of a raw table (``batch_ids(batch_id)``)."""
-        p = self.path("_retired", name)
-        batch_ids.select("batch_id").distinct().write.mode("append").parquet(p)
+        """Stop reading the given loads of a raw table (``batch_ids(batch_id)``).
+
+        Their folders are deleted if this run created the table.
+        """
+        self._log_retired(name, batch_ids, True)
+        if self.path(name) in self._created:
+            for batch in self.retired_loads(name):
+                self._remove_own(self.path(name, f"batch_id={batch}"))
 
     # ------------------------------------------------------------ stream epochs
 
@@ -216,10 +246,10 @@ class Store:
 
     # ------------------------------------------------------------ load log
 
-    def completed_loads(self) -> list[int]:
-        """Loads whose curated write completed (one marker file per load)."""
-        return sorted(int(m.split("=", 1)[1]) for m in self._markers(self.path("_loads"), "load="))
+    def completed_loads(self, entity: str) -> list[int]:
+        """Loads whose rows of ``entity`` are curated (one marker file per load)."""
+        return sorted(int(m.split("=", 1)[1]) for m in self._markers(self.path("_loads", entity), "load="))
 
-    def mark_completed(self, batch_ids: list[int]) -> None:
+    def mark_completed(self, entity: str, batch_ids: list[int]) -> None:
         for b in batch_ids:
-            self._touch(self.path("_loads", f"load={int(b)}"))
+            self._touch(self.path("_loads", entity, f"load={int(b)}"))

@@ -4,7 +4,8 @@ Lines are parsed by field name with ``from_json`` in PERMISSIVE mode: unknown fi
 are ignored, missing ones are NULL, a value that does not fit its type makes only that
 field NULL, and a line that is not a JSON object gives a row of NULLs. The schema is
 always the declared one, never inferred, so a single odd file cannot change the
-table's types.
+table's types. Times are read as text first, because a cast alone would also take a bare
+year, a time without a date or a zone name.
 """
 
 from __future__ import annotations
@@ -18,6 +19,27 @@ from tripmart.session import use_utc
 
 JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
+#: ``2026-06-28 10:00:00.123 UTC``, or ISO 8601 with an offset or Z.
+TIME_FORMS = (
+    r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?( UTC)?|T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?))$"
+)
+
+
+def read_time(text: Column) -> Column:
+    """The instant of a time in one of the accepted forms, else NULL."""
+    return F.when(text.rlike(TIME_FORMS), text.try_cast("timestamp"))
+
+
+def _times_as_text(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        [T.StructField(f.name, T.StringType() if f.dataType == T.TimestampType() else f.dataType) for f in schema]
+    )
+
+
+def _field(row: Column, field: T.StructField) -> Column:
+    value = row.getField(field.name)
+    return read_time(value) if field.dataType == T.TimestampType() else value
+
 
 def _entity(e: Entity | str) -> Entity:
     return ENTITIES[e] if isinstance(e, str) else e
@@ -36,11 +58,11 @@ def parse_lines(lines: DataFrame, entity: Entity | str, line_col: str = "line")
     """
     e = _entity(entity)
     keep = [c for c in lines.columns if c != line_col]
-    parsed = F.from_json(F.col(line_col), e.schema, JSON_OPTIONS)
+    parsed = F.from_json(F.col(line_col), _times_as_text(e.schema), JSON_OPTIONS)
     return (
         lines.where(F.col(line_col) != "")
         .select(*keep, parsed.alias("_row"))
-        .select(*keep, *[F.col("_row").getField(c).alias(c) for c in e.input_columns])
+        .select(*keep, *[_field(F.col("_row"), f).alias(f.name) for f in e.schema])
     )
 
 
@@ -56,8 +78,7 @@ def scan_entity(lines: DataFrame, entity: Entity | str) -> DataFrame:
 def read_json_files(spark: SparkSession, path: str, entity: Entity | str) -> DataFrame:
     """Read JSON-lines files from storage with the entity's declared schema."""
     use_utc(spark)
-    e = _entity(entity)
-    return spark.read.schema(e.schema).options(**JSON_OPTIONS).json(path)
+    return parse_lines(spark.read.text(path), entity, "value")
 
 
 def _as_text_schema(schema: T.StructType) -> T.StructType:
@@ -73,19 +94,22 @@ def malformed_fields(lines: DataFrame) -> DataFrame:
     and once with every field as raw JSON text, and the two are compared field by field.
     """
     entity = entity_of_file("file_name")
-    bad_fields = None
+    # The parsed rows get a projection of their own, so each line is parsed once per form.
+    parsed = lines.where(F.col("line") != "").select(
+        "line_id",
+        "line",
+        entity.alias("entity"),
+        *[
+            F.when(entity == e.name, F.from_json("line", form(e.schema), JSON_OPTIONS)).alias(f"{e.name}_{kind}")
+            for e in ENTITIES.values()
+            for kind, form in (("typed", _times_as_text), ("raw", _as_text_schema))
+        ],
+    )
+    bad_fields = F.lit(None).cast("array<string>")
     for e in ENTITIES.values():
-        typed = F.from_json("line", e.schema, JSON_OPTIONS)
-        raw = F.from_json("line", _as_text_schema(e.schema), JSON_OPTIONS)
-        checks = F.array(
-            *[
-                F.when(raw.getField(f).isNotNull() & typed.getField(f).isNull(), F.lit(f))
-                for f in e.input_columns
-            ]
-        )
-        bad_fields = (F.when if bad_fields is None else bad_fields.when)(
-            entity == e.name, checks
-        )
+        typed, raw = F.col(f"{e.name}_typed"), F.col(f"{e.name}_raw")
+        checks = [F.when(raw.getField(f.name).isNotNull() & _field(typed, f).isNull(), F.lit(f.name)) for f in e.schema]
+        bad_fields = F.when(F.col("entity") == e.name, F.array(*checks)).otherwise(bad_fields)
     problem = F.struct(F.lit("*").alias("field"), F.lit("broken").alias("problem"))
     problems = F.when(F.json_object_keys("line").isNull(), F.array(problem)).otherwise(
         F.transform(
@@ -94,7 +118,6 @@ def malformed_fields(lines: DataFrame) -> DataFrame:
         )
     )
     return (
-        lines.where(F.col("line") != "")
-        .select("line_id", entity.alias("entity"), F.explode(problems).alias("p"))
+        parsed.select("line_id", "entity", F.explode(problems).alias("p"))
         .select("line_id", "entity", "p.field", "p.problem")
     )
