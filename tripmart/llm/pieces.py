@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.tables import table, text_slices
-from tripmart.llm.word_arrays import SpanIds, mix, span_hashes, text_bytes
+from tripmart.llm.word_arrays import SpanIds, mix, sign_edges, span_hashes, text_bytes
 
 DROPOUT = 0.1
 VARIANTS = 4
@@ -39,6 +39,9 @@ class Pieces:
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(size) if model.is_byte(i)}
         self.ids = {model.id_to_piece(i): i for i in range(size) if not special[i] and not model.is_byte(i)}
         self.scores = {p: -model.get_score(i) for p, i in self.ids.items()}
+        # Without pieces that mix letters and signs, words and signs can be segmented apart.
+        joined = np.frombuffer("\n".join(self.ids).encode(), np.uint8)
+        self.apart = not sign_edges(joined).any()
         self.plain = [b""] * size
         for piece, i in self.ids.items():
             self.plain[i] = piece.replace(SPACE, " ").encode()
@@ -79,10 +82,12 @@ class Pieces:
         return ids
 
 
-def _spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _spans(data: np.ndarray, bounds: np.ndarray, apart: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spans of spaces with what follows them, which no piece reaches across, and texts' bounds."""
     first = data == 0x20
     first[1:] &= data[:-1] != 0x20
+    if apart:
+        first[1:] |= sign_edges(data)
     first[bounds[:-1][bounds[:-1] < len(data)]] = True
     starts = np.flatnonzero(first)
     return starts, np.append(starts[1:], len(data))[: len(starts)], np.searchsorted(starts, bounds)
@@ -106,7 +111,7 @@ def _encode(path: str, seed: int, dropout: float, variants: int):
             text = batch.column("text").fill_null("")
             marked = pa.compute.if_else(pa.compute.equal(text, ""), "", pa.compute.binary_join_element_wise(" ", text, ""))
             data, bounds = text_bytes(marked)
-            starts, ends, cuts = _spans(data, bounds)
+            starts, ends, cuts = _spans(data, bounds, pieces.apart)
             keys = span_hashes(data, starts, ends, folded=False)
             keys = mix(keys ^ np.repeat(mix(draw + np.uint64(seed * variants)), np.diff(cuts)))
             found, sizes = _loaded[name].look_up(keys, data, starts, ends, keys)

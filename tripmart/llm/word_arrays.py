@@ -55,6 +55,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def sign_edges(data: np.ndarray) -> np.ndarray:
+    """Whether an ASCII letter meets an ASCII sign or digit before each byte but the first."""
+    kind = _KIND[data]
+    return (kind[1:] ^ kind[:-1]) == 3
+
+
 def words(
     data: np.ndarray, bounds: np.ndarray, split_signs: bool = False
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -66,8 +72,7 @@ def words(
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     if split_signs:
-        kind = _KIND[data]
-        first[1:] |= (kind[1:] ^ kind[:-1]) == 3
+        first[1:] |= sign_edges(data)
     cuts = bounds[(bounds > 0) & (bounds < len(data))]
     first[cuts] = inside[cuts]
     last = inside.copy()
