@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -161,3 +162,40 @@ def test_retired_loads_leave_the_disk_and_can_come_back(spark, scratch_dir):
     assert not os.path.exists(os.path.join(scratch_dir, "raw/t/batch_id=1"))
     store.write_loads("raw/t", rows.where("batch_id = 1"))
     assert sorted(r.id for r in store.read_loads("raw/t").collect()) == ["x", "y"]
+
+
+def test_database_holds_all_entities_and_stats(spark, small_dir):
+    """Repeating the jobs changes nothing, and the statistics equal those of the Parquet store."""
+    from tripmart.operators import metrics
+
+    target = warehouse.embedded_target(spark)
+    for _ in range(2):
+        got = warehouse.jdbc_user_stats(spark, small_dir, target)
+    want = metrics.user_stats(warehouse.curated_upsert(spark, small_dir))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    for e in ("cars", "drivers", "users", "trips"):
+        raw = target.read(f"RAW_{e.upper()}", spread_by="batch_id")
+        assert raw.count() == jobs.FeedSource(spark, small_dir, lines=False).rows(e).count()
+        ids = target.read(f"CURATED_{e.upper()}").select("id")
+        assert 0 < ids.count() == ids.distinct().count()
+
+
+def test_json_files_reach_the_tables(spark, scratch_dir):
+    """Made-up files of two loads, read from their folder into the store and into a database."""
+    day = "2026-06-28 10:00:00.000 UTC"
+    files = {
+        "users/20260628T06": [{"id": "u1", "name": "Ana", "updated_at": day}, {"id": "u2", "name": "Bo", "updated_at": "2026"}],
+        "users/20260628T12": [{"id": "u1", "name": "Ana B", "updated_at": day}],
+    }
+    for name, rows in files.items():
+        spark.createDataFrame([(json.dumps(r),) for r in rows], "value string").write.text(f"{scratch_dir}/files/{name}")
+    source = jobs.JsonFileSource(spark, f"{scratch_dir}/files")
+    assert source.loads("users") == [2026062806, 2026062812] and source.loads("cars") == []
+    store = Store(spark, f"{scratch_dir}/store")
+    jobs.ingest(spark, source, store)
+    stored = {r.id: r.name for r in store.read("curated/users").collect()}
+    target = warehouse.embedded_target(spark)
+    jobs.ingest_into_database(source, target)
+    assert stored == {r.id: r.name for r in target.read("CURATED_USERS").collect()}
+    assert stored["u1"] == "Ana B"
+    assert store.read_loads("raw/users").count() == target.read("RAW_USERS").count() == 3

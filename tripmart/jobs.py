@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tripmart.entities import ENTITIES, LOAD_ORDER, TRIPS, Entity
 from tripmart.operators import curate, metrics, versions
+from tripmart.sinks.jdbc import JdbcTarget
 from tripmart.sinks.store import Store
 from tripmart.sources import json_lines
 from tripmart.sources.feeds import read_feed, read_feed_lines, table_path
@@ -69,6 +70,28 @@ class FeedSource:
         return out
 
 
+class JsonFileSource(FeedSource):
+    """Loads as JSON-lines files, ``<folder>/<entity>/<load>/*``.
+
+    A load's folder is named by its hour, such as ``20260628T06``; its digits are the load
+    id. An entity without a folder has no loads.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, parsed=False, lines=False)
+
+    def rows(self, entity: Entity | str, loads: Sequence[int] | None = None) -> DataFrame:
+        e = ENTITIES[entity] if isinstance(entity, str) else entity
+        folder = f"{self.data_dir}/{e.name}"
+        if not _exists(self.spark, folder):
+            return self.spark.createDataFrame([], e.schema).withColumn("batch_id", F.lit(None).cast("long"))
+        load = F.regexp_replace(F.element_at(F.split("_metadata.file_path", "/"), -2), r"\D", "")
+        lines = self.spark.read.text(f"{folder}/*").select("value", load.cast("long").alias("batch_id"))
+        if loads is not None:
+            lines = lines.where(F.col("batch_id").isin(list(loads)))
+        return json_lines.parse_lines(lines, e, "value").select(*e.input_columns, "batch_id")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -240,6 +263,33 @@ def refresh_stats(spark: SparkSession, store: Store, overwrite: bool = False) ->
     return store.read("stats")
 
 
+def ingest_into_database(
+    source: FeedSource, target: JdbcTarget, entities: Iterable[str] = LOAD_ORDER, loads: Sequence[int] | None = None
+) -> None:
+    """Job 1 into a relational database: tables ``RAW_<ENTITY>`` and ``CURATED_<ENTITY>``.
+
+    The given loads (all of the source by default) are staged in the database and merged:
+    raw rows replace those of the same loads, curated rows those with the same id. A run
+    that failed or is repeated thus never leaves a row twice.
+    """
+    for e in (ENTITIES[name] for name in entities):
+        rows = versions.version_rows(source.rows(e, loads), e)
+        target.merge(versions.times_as_text(rows, e), f"RAW_{e.name.upper()}", "batch_id")
+        winners = versions.newest_per_key(rows, e, partition=("batch_id", "id"))
+        passing = curated_form(winners.where(curate.passes_contracts(e)), e)
+        last = Window.partitionBy("id").orderBy(F.col("batch_id").desc())
+        newest = passing.withColumn("_r", F.row_number().over(last)).where("_r = 1").drop("_r", "batch_id")
+        target.merge(newest, f"CURATED_{e.name.upper()}", "id")
+
+
+def refresh_stats_in_database(target: JdbcTarget) -> DataFrame:
+    """Job 2 in a relational database: per-user statistics of its curated trips, upserted by user."""
+    use_utc(target.spark)
+    stats = metrics.user_stats(target.read("CURATED_TRIPS", timestamp_ntz=True))
+    target.merge(stats, "USER_STATS", "user")
+    return target.read("USER_STATS", timestamp_ntz=True).select(*stats.columns)
+
+
 def raw_append(spark: SparkSession, source: FeedSource, store: Store, entity: str = "trips",
                loads: Sequence[int] | None = None) -> DataFrame:
     """Append (or, for loads already present, replace) loads in the raw layer."""

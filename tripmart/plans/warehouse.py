@@ -175,7 +175,8 @@ EMBEDDED_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 def embedded_target(spark: SparkSession) -> JdbcTarget:
     url = f"jdbc:derby:memory:tripmart{uuid.uuid4().hex};create=true"
-    return JdbcTarget(spark, url, {"driver": EMBEDDED_DRIVER})
+    # This database can't compare its large text columns, so filters stay in Spark.
+    return JdbcTarget(spark, url, {"driver": EMBEDDED_DRIVER, "pushDownPredicate": "false"})
 
 
 def jdbc_append(spark: SparkSession, data_dir: str, target: JdbcTarget | None = None) -> DataFrame:
@@ -186,7 +187,7 @@ def jdbc_append(spark: SparkSession, data_dir: str, target: JdbcTarget | None =
     target = target or embedded_target(spark)
     rows = versions.normalized(read_feed(spark, data_dir, TRIPS), TRIPS)
     target.append(rows, "RAW_TRIPS")
-    return target.read("RAW_TRIPS").select(*TRIPS.columns, "batch_id")
+    return target.read("RAW_TRIPS", spread_by="batch_id").select(*TRIPS.columns, "batch_id")
 
 
 _CURATED_TRIPS_DDL = ", ".join(
@@ -217,6 +218,15 @@ def jdbc_upsert(spark: SparkSession, data_dir: str, target: JdbcTarget | None =
     return target.read("CURATED_TRIPS", timestamp_ntz=True).select(*curate.TYPED_TRIP_COLUMNS)
 
 
+def jdbc_user_stats(spark: SparkSession, data_dir: str, target: JdbcTarget | None = None) -> DataFrame:
+    """Both jobs in a relational database: every load of all entities into its raw and curated
+    tables, then the per-user statistics of its curated trips, read back over JDBC.
+    """
+    target = target or embedded_target(spark)
+    jobs.ingest_into_database(jobs.FeedSource(spark, data_dir, lines=False), target)
+    return jobs.refresh_stats_in_database(target)
+
+
 def stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats table after refreshing it by keyed upsert after every trip load.
 
