@@ -233,11 +233,6 @@ class Store:
         ]
         return self.read_mark(folder, max(epochs)) if epochs else None
 
-    def marks(self, folder: str) -> list[tuple[int, str]]:
-        """All ``(epoch, value)`` marks of a folder, by epoch."""
-        epochs = sorted(int(m.split("=", 1)[1]) for m in self._markers(folder, "epoch="))
-        return [(e, self.read_mark(folder, e)) for e in epochs]
-
     def read_epochs(self, name: str, schema: str) -> DataFrame:
         p = self.path(name)
         if not self.has_data(p):
