@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tripmart.llm.binary_search import nearest_codes
-from tripmart.llm.url_rules import RULES, judge_urls
+from tripmart.llm.url_rules import RULES, judge_urls, noisy_urls
 from tripmart.llm.vector_search import nearest_vectors
 
 
@@ -65,3 +65,15 @@ def test_urls_get_the_longest_rule(spark):
         assert (r.host, r.path, r.rule) == (host, path, max(fits)[1] if fits else None)
         assert r.verdict == (max(fits)[2] if fits else "block" if r.page_id in (9, 10, 13) else "allow")
     assert judge_urls(pages.limit(0), RULES, listed).count() == 0
+
+
+def test_noisy_titles_are_read_as_html(spark):
+    # Made-up titles; the first five have three noisy words each, the others fewer.
+    titles = [
+        "a$$$ b*** c!!!", "a&amp;&amp;&amp; b&amp;&amp;&amp; c&amp;&amp;&amp;", "a&amp;&amp;&amp; b### c&amp;&amp;&am",
+        "a&#38;&#x26;&AMP; b&excl;!&#033;&#32;c%&percnt;&#37", "&&& &&& &&&amp",
+        "a&amp;&amp; b&amp;&amp; c&amp;&amp;", "a&amp;&amp;&amp;b c$$$ d$$$", "&amp;#38;&amp;#38;&amp;#38; $$$ $$$", "a&lt;&lt;&lt; b$$$ c$$$", None,
+    ]
+    rows = [(f"http://b.net/{i}", t and f"<head><title>{t}</title></head>") for i, t in enumerate(titles)]
+    found = noisy_urls(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r.url for r in found) == [f"b.net/{i}" for i in range(5)]

@@ -8,6 +8,9 @@ pass go on to an exact join, which removes the filter's false positives.
 
 from __future__ import annotations
 
+import re
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,10 +124,21 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], blocked: Dat
     )
 
 
+def _in_html(signs: str) -> str:
+    """Pattern of one of ``signs`` as HTML may write it: plainly, by an entity's name or by number."""
+    names = [name for name, sign in html5.items() if sign in signs]
+    numbers = "|".join(str(ord(s)) for s in signs), "|".join(f"{ord(s):x}" for s in signs)
+    return f"(?:[{re.escape(signs)}]|&(?:{'|'.join(names)}|#0*(?:{numbers[0]});?|#[xX]0*(?i:{numbers[1]});?))"
+
+
 def noisy_urls(pages: DataFrame) -> DataFrame:
-    """Canonical URLs, once each, of ``pages(url, html)`` whose title is mostly sign noise."""
+    """Canonical URLs, once each, of ``pages(url, html)`` whose title is mostly sign noise.
+
+    Entities count as the signs that they stand for, also an ``&amp;`` that the title's end cuts.
+    """
     title = F.regexp_extract("html", r"(?is)<title>(.*?)</title>", 1)
-    noise = F.regexp_count(title, F.lit(r"[#$%&*!]{3}(\s|$)"))
+    sign, space = _in_html("#$%&*!"), _in_html(" \t\n\v\f\r")
+    noise = F.regexp_count(title, F.lit(f"{sign}{{2}}(?:{sign}(?:{space}|$)|&am?$)"))
     host, path = url_parts(F.col("url"))
     return (
         pages.where(noise >= NOISY_WORDS)
