@@ -149,6 +149,22 @@ def test_pieces_round_trip(spark, texts):
     assert {r.doc_id: r.ids for r in varied} != {r.doc_id: r.ids for r in exact}
 
 
+def test_pieces_vary_at_every_place(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    words = frame(spark, ["information" + " information" * 1999] * 2)
+    first, second = ("".join("/" * p.startswith("▁") + p + "|" for p in model.id_to_piece(r.ids)).split("/")[1:]
+                     for r in encode_texts(words, path).orderBy("doc_id").collect())
+    assert len(first) == len(second) == 2000 and first != second
+    assert len(set(first)) > 20
+    # The library's own dropout, which can't be repeated, leaves as many words whole.
+    drawn = [len(model.encode("information", enable_sampling=True, alpha=0.1, nbest_size=-1)) for _ in range(2000)]
+    assert abs(first.count("▁information|") - drawn.count(1)) < 0.07 * 2000
+    assert encode_texts(words, path).exceptAll(encode_texts(words.repartition(2), path)).count() == 0
+
+
 def test_languages_of_held_out_documents(spark):
     documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     learned = fit_dictionaries(documents.where("crc32(cast(doc_id as string)) % 4 != 2"))

@@ -1,14 +1,15 @@
 """Encode texts with a SentencePiece merge vocabulary, dropping merges at random but repeatably.
 
 An agenda holds the merges that are possible in a span of text, best score first. Whether a
-merge is skipped when its turn comes is decided by a keyed hash of the merge and of a variant,
-which follows from the document's id, so documents show a model different segmentations
-of the same word while a rerun gives the same ids. Any segmentation decodes to the text.
+merge is skipped when its turn comes is decided by a hash of the document's id, the span's place
+in the text and the turn. So a word is segmented anew wherever it stands, while a rerun
+gives the same ids. Any segmentation decodes to the text.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -22,9 +23,7 @@ from tripmart.llm.tables import table, text_slices
 from tripmart.llm.word_arrays import SpanIds, mix, sign_edges, span_hashes, text_bytes
 
 DROPOUT = 0.1
-VARIANTS = 4
 SPACE = "▁"
-_WIDE = (1 << 64) - 1
 
 
 class Pieces:
@@ -48,8 +47,8 @@ class Pieces:
         for byte, i in self.bytes.items():
             self.plain[i] = bytes([byte])
 
-    def segment(self, text: str, key: int = 0, dropout: float = 0.0) -> list[int]:
-        """Ids of a span of text; ``key`` decides which merges ``dropout`` skips."""
+    def segment(self, text: str, skips: bytes = b"") -> tuple[int, list[int]]:
+        """Number of merges in a span of text, and its ids; ``skips`` has a 1 for each turn to skip."""
         # A literal space mark is no space: it goes out as bytes, like all unknown characters.
         parts = ["\0" if c == SPACE else SPACE if c == " " else c for c in text]
         n, scores = len(parts), self.scores
@@ -58,12 +57,12 @@ class Pieces:
             (scores[p], i, i + 1, p) for i in range(n - 1) if (p := parts[i] + parts[i + 1]) in scores
         ]
         heapify(agenda)
-        limit = int(dropout * (1 << 32))
+        turns = iter(skips)
         while agenda:
             _, left, right, piece = heappop(agenda)
             if not parts[left] or not parts[right] or after[left] != right or parts[left] + parts[right] != piece:
                 continue
-            if limit and (((key ^ (left << 20 | right)) * 0x9E3779B97F4A7C15 & _WIDE) ^ key) * 0xBF58476D1CE4E5B9 >> 32 & 0xFFFFFFFF < limit:
+            if next(turns, 0):
                 continue
             parts[left], parts[right], follow = piece, "", after[right]
             after[left] = follow
@@ -79,7 +78,7 @@ class Pieces:
                 ids.append(self.ids[part])
             elif part:
                 ids.extend(self.bytes[b] for b in text[i].encode())
-        return ids
+        return parts.count(""), ids
 
 
 def _spans(data: np.ndarray, bounds: np.ndarray, apart: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,21 +99,59 @@ def _load(path: str) -> Pieces:
     return _loaded.get(path) or _loaded.setdefault(path, Pieces(path))
 
 
-def _encode(path: str, seed: int, dropout: float, variants: int):
+def _skips(keys: np.ndarray, turns: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each of the first ``turns`` merges of every span is skipped, and the spans' bounds."""
+    bounds = np.concatenate([[0], np.cumsum(turns)])
+    turn = np.arange(bounds[-1]) - np.repeat(bounds[:-1], turns)
+    drawn = mix(np.repeat(keys, turns) + turn.astype(np.uint64)) >> np.uint64(32)
+    return drawn < np.uint64(dropout * (1 << 32)), bounds
+
+
+def _varied(
+    pieces: Pieces, found: np.ndarray, sizes: np.ndarray, data: np.ndarray,
+    starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, dropout: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all spans and their numbers, from ``found``: each span's number of merges and plain ids.
+
+    A span is segmented anew only if one of its plain merges is skipped.
+    """
+    first = np.cumsum(sizes) - sizes
+    merges, first, sizes = found[first].astype(np.int64), first + 1, sizes - 1
+    skips, at = _skips(keys, merges, dropout)
+    anew = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(skips)])[at]))
+    starts, ends = starts[anew], ends[anew]
+    # A span of n characters has n - 1 merges at first, and each merge adds two at most.
+    skips, at = _skips(keys[anew], 3 * (ends - starts), dropout)
+    text, skips, ids, bounds = data.tobytes(), skips.tobytes(), array("I"), [0]
+    for start, end, a, b in zip(starts.tolist(), ends.tolist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
+        ids.extend(pieces.segment(text[start:end].decode(), skips[a:b])[1])
+        bounds.append(len(ids))
+    first[anew], sizes[anew] = len(found) + np.array(bounds[:-1]), np.diff(bounds)
+    ends = np.cumsum(sizes)
+    take = np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+    return np.concatenate([found, np.array(ids, np.uint32)])[take], sizes
+
+
+def _encode(path: str, seed: int, dropout: float):
+    def plain(span: bytes) -> list[int]:
+        merges, ids = _load(path).segment(span.decode())
+        return [merges, *ids]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, name = _load(path), (path, seed, dropout, variants)
-        if name not in _loaded:
-            _loaded[name] = SpanIds(lambda span, key: pieces.segment(span.decode(), int(key), dropout))
+        pieces, name = _load(path), (path, "spans")
+        # The store holds what spans are without dropout, after their number of merges.
+        store = _loaded.get(name) or _loaded.setdefault(name, SpanIds(plain))
         for batch in text_slices(batches):
             ids = batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
-            draw = mix(ids.astype(np.uint64) + np.uint64(seed)) % np.uint64(variants)
             text = batch.column("text").fill_null("")
             marked = pa.compute.if_else(pa.compute.equal(text, ""), "", pa.compute.binary_join_element_wise(" ", text, ""))
             data, bounds = text_bytes(marked)
             starts, ends, cuts = _spans(data, bounds, pieces.apart)
-            keys = span_hashes(data, starts, ends, folded=False)
-            keys = mix(keys ^ np.repeat(mix(draw + np.uint64(seed * variants)), np.diff(cuts)))
-            found, sizes = _loaded[name].look_up(keys, data, starts, ends, keys)
+            found, sizes = store.look_up(span_hashes(data, starts, ends, folded=False), data, starts, ends)
+            documents = mix(ids.astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
+            place = starts - np.repeat(bounds[:-1], np.diff(cuts))
+            keys = mix(np.repeat(documents, np.diff(cuts)) + place.astype(np.uint64))
+            found, sizes = _varied(pieces, found, sizes, data, starts, ends, keys, dropout)
             offsets = np.concatenate([[0], np.cumsum(sizes)])[cuts].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.astype(np.int32)))],
@@ -144,16 +181,14 @@ def _decode(path: str):
     return run
 
 
-def encode_texts(
-    documents: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0, variants: int = VARIANTS
-) -> DataFrame:
+def encode_texts(documents: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """``documents(doc_id, text)`` with the array ``ids`` of piece ids.
 
     With ``dropout`` 0 the ids are the vocabulary's own segmentation. A null or empty text has no
     ids. Repeated rows get the same ids. Other columns are dropped.
     """
     return documents.select("doc_id", "text").mapInArrow(
-        _encode(model_file, seed, dropout, variants), "doc_id long, text string, ids array<int>"
+        _encode(model_file, seed, dropout), "doc_id long, text string, ids array<int>"
     )
 
 

@@ -113,11 +113,8 @@ class SpanIds:
         self.hashes, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def look_up(self, hashes, data, starts, ends, *more) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all spans, one after the other, and the number of each span's ids.
-
-        ``more`` holds further arrays whose values ``encode`` gets after the span's bytes.
-        """
+    def look_up(self, hashes, data, starts, ends) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all spans, one after the other, and the number of each span's ids."""
         if len(self.hashes) > self.most:
             self._empty()
         distinct, example, back = np.unique(hashes, return_index=True, return_inverse=True)
@@ -130,7 +127,7 @@ class SpanIds:
         fresh = np.flatnonzero(~known)
         at[fresh] = np.arange(len(fresh)) + len(self.ends) - 1
         for i in example[fresh].tolist():
-            self.ids.extend(self.encode(data[starts[i] : ends[i]].tobytes(), *(m[i] for m in more)))
+            self.ids.extend(self.encode(data[starts[i] : ends[i]].tobytes()))
             self.ends.append(len(self.ids))
         self.hashes = np.insert(self.hashes, place[fresh], distinct[fresh])
         self.at = np.insert(self.at, place[fresh], at[fresh])
