@@ -7,6 +7,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from tripmart.llm import binary_search
 from tripmart.llm.binary_search import nearest_codes
 from tripmart.llm.url_rules import RULES, judge_urls, noisy_urls
 from tripmart.llm.vector_search import nearest_vectors
@@ -25,6 +26,18 @@ def test_nearest_codes_are_exact(spark):
         assert sorted(got[q]) == [(n + 1, x // 1000, x % 1000) for n, x in enumerate(near[:10])]
 
 
+def test_nearest_codes_with_the_segments_of_huge_tables(spark, monkeypatch):
+    assert binary_search.segment_count(60_000_000) == 2
+    monkeypatch.setattr(binary_search, "segment_count", lambda codes: 2)
+    rng = np.random.default_rng(5)
+    codes = [int(c) for c in rng.integers(-(1 << 63), (1 << 63) - 1, 50)]
+    # The nearest code differs in two bits of each half, so it is found at the third radius.
+    codes += [c ^ (0b11 << 30 | 0b101 << 40) for c in codes]
+    table = spark.createDataFrame(list(enumerate(codes)), "vec_id long, code long")
+    got = nearest_codes(table, table.where("vec_id < 50"), 1).collect()
+    assert sorted((r.query_id, r.vec_id, r.distance) for r in got) == [(i, i + 50, 4) for i in range(50)]
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1500, 16)).astype(np.float32) * rng.uniform(0.5, 2, (1500, 1)).astype(np.float32)

@@ -39,6 +39,11 @@ def _segment(code: Column, first: int, width: int) -> Column:
     return F.shiftrightunsigned(code, first).bitwiseAND(F.lit((1 << width) - 1))
 
 
+def segment_count(codes: int) -> int:
+    """Into how many segments to cut codes, so that about one of ``codes`` has a given segment value."""
+    return min(8, max(2, round(CODE_BITS / math.log2(max(codes, 2)))))
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFrame:
     """The ``k`` codes of ``codes(vec_id, code)`` with fewest differing bits, per query.
 
@@ -59,8 +64,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEAREST) -> Dat
         "members",
     )
     asked = scratch.save(queries.where("vec_id is not null").select("code").where("code is not null").distinct(), "asked")
-    n = members.count()
-    segments = min(8, max(1, round(CODE_BITS / math.log2(max(n, 2)))))
+    segments = segment_count(members.count())
     cuts = [round(i * CODE_BITS / segments) for i in range(segments + 1)]
     parts = [(i, a, b - a) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
 
@@ -69,12 +73,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEAREST) -> Dat
         return frame.select("code", F.inline(values))
 
     index = scratch.save(by_segment(members.select("code")).drop("width").withColumnRenamed("code", "found"), "index")
+    # The bits in which looked-up values differ, by the width of a segment, and the first bit above them.
+    masks = spark.createDataFrame([(w, 0, 0) for w in sorted({w for *_, w in parts})], "width int, mask long, above int")
     left, hits, radius = asked, None, 0
     while True:
-        # All values that differ in exactly ``radius`` bits, by the width of a segment.
-        masks = spark.createDataFrame([(w,) for w in sorted({w for *_, w in parts})], "width int").select(
-            "width", F.explode(F.sequence(F.lit(0).cast("long"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("width")) - 1)).alias("mask")
-        ).where(F.bit_count("mask") == radius)
         probes = by_segment(left).join(masks, "width").select("code", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
         fresh = probes.join(index, ["segment", "value"]).select("code", "found").distinct().withColumn(
             "distance", F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
@@ -91,6 +93,13 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEAREST) -> Dat
         radius += 1
         if radius > max(w for *_, w in parts) or left.isEmpty():
             break
+        # Setting one higher bit makes each mask of ``radius`` bits exactly once.
+        bit = F.explode(F.sequence("above", F.col("width") - 1)).alias("bit")
+        masks = masks.where("above < width").select("width", "mask", bit).select(
+            "width",
+            F.col("mask").bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("mask"),
+            (F.col("bit") + 1).alias("above"),
+        )
 
     pairs = (
         queries.select(F.col("vec_id").alias("query_id"), "code")
