@@ -136,6 +136,13 @@ def test_personal_data_equals_plain_patterns():
         assert [s for s in personal_spans(text, automaton) if s[1] < 4] == want
 
 
+def test_account_cues_beside_a_dotted_capital_i():
+    assert all(len(chr(c).lower()) == 1 for c in range(0x110000) if chr(c) != "İ")
+    for cue in ("IBAN", "iban", "SSN", "Passport No"):
+        text = f"İstanbul İ {cue}: 12345678 İ"
+        assert (text.index("1"), 5, text.index("8") + 1) in personal_spans(text, _automaton())
+
+
 def test_pieces_round_trip(spark, texts):
     from sentencepiece import SentencePieceProcessor
 

@@ -109,8 +109,8 @@ def _automaton() -> ahocorasick.Automaton:
 def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """Sorted ``(start, order of the kind, end)``; matches of a kind never overlap."""
     free, found = [0] * len(KINDS), []
-    lower = text.lower()
-    for last, (back, parsers) in automaton.iter(lower if len(lower) == len(text) else text):
+    # A dotted capital I is the only character that lower-casing makes longer, which would shift positions.
+    for last, (back, parsers) in automaton.iter(text.replace("İ", "ı").lower()):
         at = last + 1 - back
         for kind, parse in parsers:
             # What a kind has matched, valid or not, is not looked at again.
