@@ -59,6 +59,17 @@ def test_nearest_vectors_recall(spark):
     assert found >= 0.9 * 20 * len(got)
 
 
+def test_equal_products_go_to_the_smaller_id(spark):
+    rng = np.random.default_rng(6)
+    x = np.array([[n >> b & 1 for b in range(9)] for n in rng.permutation(np.arange(1, 301))], np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {}
+    for r in nearest_vectors(table, F.col("vec_id") % 10 == 0, 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for q in range(0, 300, 10):
+        assert got[q] == [i for i in np.lexsort((np.arange(300), -(x @ x[q]))) if i != q][:5]
+
+
 def test_urls_get_the_longest_rule(spark):
     urls = [
         None, "", "no scheme.org/", "http://Example.ORG/en/12?x=1", "https://a.example.org/es/#t", "x://org",

@@ -146,19 +146,27 @@ def _lift(vectors: np.ndarray, largest: float, stored: bool) -> np.ndarray:
 def _score(k: int):
     def run(stored: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(stored) or not len(queries):
-            return pd.DataFrame({"query": [], "vector": [], "score": []}).astype({"query": "int64", "vector": "int64"})
+            none = pd.DataFrame({"query": [], "vector": [], "first_id": [], "score": []})
+            return none.astype({"query": "int64", "vector": "int64", "first_id": "int64"})
         x, q = np.stack(stored.embedding).astype(np.float64), np.stack(queries.embedding).astype(np.float64)
-        ids, found = stored.vector.to_numpy(), []
+        ids, first_ids, found = stored.vector.to_numpy(), stored.first_id.to_numpy(), []
+        take = min(k, len(x))
+        # Products of a matrix are rounded differently by place, so equal ones may differ by this much.
+        slack = 4 * x.shape[1] * np.finfo(np.float64).eps * np.linalg.norm(x, axis=1).max() * np.linalg.norm(q, axis=1)
         for at in range(0, len(q), 256):
-            # Summed along one axis in a fixed order, a pair scores the same in every block.
             score = q[at : at + 256] @ x.T
-            take = min(k, len(x))
-            best = np.argpartition(-score, take - 1, axis=1)[:, :take]
-            rows = np.repeat(np.arange(len(best)), take)
-            exact = np.einsum("ij,ij->i", q[at + rows], x[best.ravel()])
-            found.append((queries.vector.to_numpy()[at + rows], ids[best.ravel()], exact))
-        query, vector, score = (np.concatenate(f) for f in zip(*found, strict=True))
-        return pd.DataFrame({"query": query, "vector": vector, "score": score})
+            last = np.partition(score, len(x) - take, axis=1)[:, len(x) - take]
+            row, col = np.nonzero(score >= (last - slack[at : at + 256])[:, None])
+            # Summed along one axis in a fixed order, a pair scores the same in every block.
+            exact = np.concatenate([
+                np.einsum("ij,ij->i", q[at + row[i : i + BLOCK_ROWS]], x[col[i : i + BLOCK_ROWS]])
+                for i in range(0, len(row), BLOCK_ROWS)
+            ])
+            order = np.lexsort((first_ids[col], -exact, row))
+            best = order[np.arange(len(row)) - np.searchsorted(row, row) < take]
+            found.append((queries.vector.to_numpy()[at + row[best]], ids[col[best]], first_ids[col[best]], exact[best]))
+        query, vector, first_id, score = (np.concatenate(f) for f in zip(*found, strict=True))
+        return pd.DataFrame({"query": query, "vector": vector, "first_id": first_id, "score": score})
 
     return run
 
@@ -179,7 +187,10 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = NEAREST) -
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     members = rows.select("vector", "vec_id").withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
     distinct = scratch.save(
-        rows.groupBy("vector").agg(F.first("embedding").alias("embedding"), F.max("asks").alias("asks")), "distinct"
+        rows.groupBy("vector").agg(
+            F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding"), F.max("asks").alias("asks")
+        ),
+        "distinct",
     )
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
     n, largest = distinct.agg(F.count("*"), F.max(norm)).first()
@@ -188,17 +199,17 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = NEAREST) -
     sample = distinct.orderBy("vector").limit(SAMPLE_VECTORS).select("embedding").toArrow()
     lists = fit_lists(_lift(_matrix(sample.column(0)), largest, True), min(MOST_LISTS, max(1, n // LIST_VECTORS)))
 
-    routed = "vector long, embedding array<float>, lists array<long>"
-    distinct_rows = distinct.select("vector", F.col("embedding").cast("array<float>").alias("embedding"))
+    routed = "vector long, first_id long, embedding array<float>, lists array<long>"
+    distinct_rows = distinct.select("vector", F.col("first_id").cast("long"), F.col("embedding").cast("array<float>").alias("embedding"))
     stored = scratch.save(
         distinct_rows.mapInArrow(_route(lists, largest, COPIES), routed)
-        .select("vector", "embedding", F.explode("lists").alias("list")),
+        .select("vector", "first_id", "embedding", F.explode("lists").alias("list")),
         "stored",
     )
     asked = scratch.save(
         distinct_rows.join(distinct.where("asks").select("vector"), "vector", "left_semi")
         .mapInArrow(_route(lists, largest, None), routed)
-        .select("vector", "embedding", F.explode("lists").alias("list")),
+        .select("vector", "first_id", "embedding", F.explode("lists").alias("list")),
         "asked",
     )
 
@@ -210,15 +221,16 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = NEAREST) -
     def placed(frame: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("vector", F.lit(own)), F.col(own)).cast("int").alias(own)
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return frame.join(grid, "list").select("vector", "embedding", "list", mine, every)
+        return frame.join(grid, "list").select("vector", "first_id", "embedding", "list", mine, every)
 
     keys = ["list", "stored_blocks", "asked_blocks"]
     pairs = (
         placed(stored, "stored_blocks", "asked_blocks").groupBy(*keys)
         .cogroup(placed(asked, "asked_blocks", "stored_blocks").groupBy(*keys))
-        .applyInPandas(_score(k + 1), "query long, vector long, score double")
+        .applyInPandas(_score(k + 1), "query long, vector long, first_id long, score double")
     )
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
+    # Of vectors with equal scores, those with the smallest ids can be among the nearest.
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "first_id")
     top = pairs.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     answers = top.join(members, "vector").select("query", "vec_id", "score")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
