@@ -2,9 +2,10 @@
 
 Centroids are fitted on a bounded sample by splitting it again and again in halves of equal
 size, so no list gets much more than its share. Vectors near the border of several lists
-are stored in each of them. Centroids are found by walking a neighbour graph that every task
-holds in memory. A query reads the lists whose centroids are not much farther away than its
-nearest one. Lists and the queries that read them are cut into blocks of bounded size.
+are stored in each of them; these lists are found by walking a neighbour graph of the
+centroids that every task holds in memory. A query is compared with all centroids, so that it
+misses none, and reads the lists whose centroids are not much farther away than its nearest
+one. Lists and the queries that read them are cut into blocks of bounded size.
 """
 
 from __future__ import annotations
