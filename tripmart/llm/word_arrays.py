@@ -62,11 +62,12 @@ def sign_edges(data: np.ndarray) -> np.ndarray:
 
 
 def words(
-    data: np.ndarray, bounds: np.ndarray, split_signs: bool = False
+    data: np.ndarray, bounds: np.ndarray, split_signs: bool = False, folded: bool = True
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first byte and end of every word, and each text's bounds in these arrays.
 
     With ``split_signs``, a word also ends between an ASCII letter and an ASCII sign or digit.
+    Unless ``folded``, the hashes tell A-Z from a-z.
     """
     inside = ~_SPACE[data]
     first = inside.copy()
@@ -78,7 +79,7 @@ def words(
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, bounds)
+    return span_hashes(data, starts, ends, folded), starts, ends, np.searchsorted(starts, bounds)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, folded: bool = True) -> np.ndarray:
