@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-FEED_TABLES = ("trip_feed", "user_feed", "driver_feed", "car_feed", "feed_lines", "load_batches")
+FEED_TABLES = ("trip_feed", "user_feed", "driver_feed", "car_feed", "feed_lines", "load_batches", "load_manifest")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -9,6 +9,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tripmart.entities import ENTITIES
 from tripmart.plans import curated
@@ -102,3 +103,28 @@ def test_times_are_read_in_the_stated_forms_only(spark, tmp_path):
     (tmp_path / "users.jsonl").write_text("\n".join(texts))
     files = json_lines.read_json_files(spark, str(tmp_path), "users")
     assert files.where("updated_at is not null").count() == 4 and files.count() == len(texts)
+
+
+def test_field_types_of_made_up_lines(spark):
+    lines = [
+        ("users/a", 1, '{"id": "u", "name": null, "Name": 1, "email": ["x"], "x.y": {"a": 1}}'),
+        ("users/a", 2, '{"id": 5, "name": "A", "email": "e", "mobile_num": true, "x.y": 1.5e3}'),
+        *[("users/a", 3, text) for text in ("", "{broken", "[1]", "null", '"text"')],
+    ]
+    rows = json_lines.field_types(spark.createDataFrame(lines, "file_name string, batch_id long, line string")).collect()
+    got = {(r.field, r.json_type): (r.lines, r.first_batch, r.last_batch, r.status) for r in rows}
+    assert {r.entity for r in rows} == {"users"}
+    absent = {(f, "missing"): (2, 1, 2, "ok") for f in ("locale", "created_at", "updated_at")}
+    assert got == absent | {
+        ("id", "string"): (1, 1, 1, "ok"), ("id", "number"): (1, 2, 2, "retyped"),
+        ("name", "null"): (1, 1, 1, "ok"), ("name", "string"): (1, 2, 2, "ok"), ("Name", "number"): (1, 1, 1, "undeclared"),
+        ("email", "array"): (1, 1, 1, "retyped"), ("email", "string"): (1, 2, 2, "ok"),
+        ("mobile_num", "missing"): (1, 1, 1, "ok"), ("mobile_num", "boolean"): (1, 2, 2, "retyped"),
+        ("x.y", "object"): (1, 1, 1, "undeclared"), ("x.y", "number"): (1, 2, 2, "undeclared"),
+    }
+
+
+def test_time_with_a_line_break_is_refused(spark):
+    texts = [("2026-06-28 10:00:00 UTC",), ("2026-06-28 10:00:00 UTC\n",), ("2026-06-28T10:00:00Z\r",)]
+    times = spark.createDataFrame(texts, "t string").select(json_lines.read_time(F.col("t")).isNull().alias("refused"))
+    assert [r.refused for r in times.collect()] == [False, True, True]

@@ -38,6 +38,40 @@ def _interval_ok() -> F.Column:
     )
 
 
+# ---------------------------------------------------------------- active riders
+
+
+def active_riders_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct riders of the trailing 7, 15 and 30 days, for every day.
+
+    A rider's active day counts for the days it is the first to cover, so each distinct
+    (rider, day) gives one start and one end per period and no row is copied for every day it
+    counts in. The running sum runs over one row per calendar day.
+    """
+    trips = metrics.completed_by_user(_completed(spark, data_dir))
+    days = trips.select("user", F.to_date("updated_at").alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("user").orderBy("day"))
+    periods = sorted(metrics.PERIODS)
+    covers = F.array(
+        *[
+            F.struct(F.lit(n).alias("n"), moment.alias("day"), F.lit(change).alias("change"))
+            for n in periods
+            for moment, change in ((F.greatest("day", F.date_add("before", n)), 1), (F.date_add("day", n), -1))
+        ]
+    )
+    changes = (
+        days.withColumn("before", before).select(F.inline(covers))
+        .groupBy("day").agg(*[F.sum(F.when(F.col("n") == n, F.col("change"))).alias(f"c{n}") for n in periods])
+    )
+    # The last change is an end, 30 days after the last active day.
+    last = F.date_sub(F.max("day"), max(periods))
+    calendar = changes.select(F.explode(F.sequence(F.min("day"), last)).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(f"c{n}").over(so_far), F.lit(0)).alias(f"riders_{n}_days") for n in periods]
+    )
+
+
 # ---------------------------------------------------------------- per driver / car / day
 
 

@@ -19,6 +19,13 @@ _W = f"WITH {CURATED_TRIPS_CTE}\n, done AS (SELECT * FROM curated WHERE reason =
 _MINUTES = "(epoch_us(updated_at) - epoch_us(start_at)) / 60e6"
 _INTERVAL_OK = "start_at IS NOT NULL AND updated_at IS NOT NULL AND start_at <= updated_at"
 
+ACTIVE_RIDERS_ROLLING_SQL = _W + """, d AS (SELECT DISTINCT "user", CAST(updated_at AS DATE) AS d
+  FROM done WHERE "user" IS NOT NULL)
+, days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT day, count(DISTINCT "user") FILTER (WHERE d > day - 7) AS riders_7_days,
+  count(DISTINCT "user") FILTER (WHERE d > day - 15) AS riders_15_days, count(DISTINCT "user") AS riders_30_days
+FROM days JOIN d ON d.d > day - 30 AND d.d <= day GROUP BY day"""
+
 DRIVER_STATS_SQL = _W + """, a AS (SELECT max(updated_at) AS a FROM curated)
 , per AS (
   SELECT driver,
@@ -178,6 +185,7 @@ SELECT id, 'car', car FROM curated t WHERE car IS NOT NULL
 def analytics_sql() -> dict[str, str]:
     """Reference SQL per reporting query name."""
     return {
+        "active_riders_rolling": ACTIVE_RIDERS_ROLLING_SQL,
         "driver_stats": DRIVER_STATS_SQL,
         "car_utilisation": CAR_UTILISATION_SQL,
         "daily_drop_offs": DAILY_DROP_OFFS_SQL,

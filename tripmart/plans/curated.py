@@ -82,6 +82,11 @@ def scan_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_lines.malformed_fields(read_feed_lines(spark, data_dir))
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, missing and retyped fields of the raw JSON files, before they are ingested."""
+    return json_lines.field_types(read_feed_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- raw text form
 
 

@@ -8,19 +8,20 @@ checkpoint folder (``spark.checkpoint.dir``), runs the jobs on the feeds in
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart import jobs
-from tripmart.entities import LOAD_ORDER, TRIPS, USERS
+from tripmart.entities import LOAD_ORDER, TRIPS
 from tripmart.operators import curate, metrics, replay, versions
-from tripmart.plans.curated import curated_trips
 from tripmart.session import scratch_path, use_utc
 from tripmart.sinks.jdbc import JdbcTarget, quote
 from tripmart.sinks.store import Store
-from tripmart.sources.feeds import read_feed, read_load_batches
+from tripmart.sources.feeds import read_feed, read_load_batches, read_table
 
 
 def _store(spark: SparkSession, purpose: str) -> Store:
@@ -44,15 +45,14 @@ def curated_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = _store(spark, "curated-upsert")
     jobs.ingest(spark, jobs.FeedSource(spark, data_dir, lines=False), store, entities=["trips"])
-    return store.read("curated/trips")
+    return jobs.curated(store, "trips")
 
 
 def ingest_newer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated trips under newer-wins upserts: an older late version never overwrites."""
     store = _store(spark, "newer-wins")
-    jobs.ingest(spark, jobs.FeedSource(spark, data_dir, lines=False), store,
-                entities=["trips"], mode=jobs.NEWER_WINS)
-    return store.read("curated/trips")
+    jobs.ingest(spark, jobs.FeedSource(spark, data_dir, lines=False), store, entities=["trips"])
+    return jobs.curated(store, "trips", newer_wins=True)
 
 
 def curated_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,33 @@ def curated_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return prev.select("batch_id", "id", change.alias("change"))
 
 
+def revenue_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger of how each load changes past days' trips and revenue.
+
+    A load withdraws the row that it replaces, with the day and price it had, and adds its own.
+    The changes of a day add up to its final figures.
+    """
+    rows = versions.version_rows(read_feed(spark, data_dir, TRIPS), TRIPS)
+    winners = versions.newest_per_key(rows, TRIPS, partition=("batch_id", "id"))
+    typed = jobs.curated_form(winners.where(curate.passes_contracts(TRIPS)), TRIPS)
+    counts = metrics.is_completed() & F.col("price").isNotNull() & F.col("created_at").isNotNull()
+    money = F.col("price").cast("decimal(20,2)")
+    new = typed.select(
+        "id", "batch_id", F.when(counts, F.struct(F.to_date("created_at").alias("day"), money.alias("price"))).alias("new")
+    )
+    both = new.withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy("batch_id")))
+    entries = F.array(
+        F.struct("new.day", F.lit(1).alias("trips"), F.col("new.price").alias("revenue")),
+        F.struct("old.day", F.lit(-1).alias("trips"), (-F.col("old.price")).alias("revenue")),
+    )
+    return (
+        both.select("batch_id", F.inline(entries)).where("day is not null")
+        .groupBy("batch_id", "day")
+        .agg(F.sum("trips").alias("trips_change"), F.sum("revenue").cast("decimal(20,2)").alias("revenue_change"))
+        .where("trips_change != 0 or revenue_change != 0")
+    )
+
+
 def stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job 2 on the curated trips left by the trip upserts: the stats table read back."""
     store = _store(spark, "stats-job")
@@ -100,29 +127,25 @@ def ingest_restart(spark: SparkSession, data_dir: str, every: int = 10) -> DataF
     store = _store(spark, "restart")
     source = jobs.FeedSource(spark, data_dir)
     loads = sorted(set().union(*(source.loads(e) for e in LOAD_ORDER)))
+    start = 0
     for stop in [b for b in loads if b % every == 0]:
         # Goes on from the load where the last run stopped, straight to the next stop.
-        done = set(store.completed_loads("trips"))
-        chunk = len([b for b in loads if b <= stop and b not in done])
+        chunk = len([b for b in loads if start <= b <= stop])
         with suppress(jobs.LoadInterrupted):
             jobs.ingest(spark, source, store, max_loads=chunk, stop_at=stop)
+        start = stop
     jobs.ingest(spark, source, store)
-    out = None
-    for e in ("cars", "drivers", "users", "trips"):
-        counts = store.read_loads(f"raw/{e}").groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("raw_rows"))
-        part = counts.select(F.lit(e).alias("entity"), "batch_id", "raw_rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return jobs.raw_counts(store)
 
 
 def raw_partition_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Raw trip loads kept by a retention of ``days`` before the newest load present,
-    with their row counts; older loads are retired whole.
+    with their row counts; older loads are removed whole.
     """
     store = _store(spark, "retention")
     jobs.raw_append(spark, jobs.FeedSource(spark, data_dir, lines=False), store, "trips")
-    return jobs.retire_raw_loads(spark, store, read_load_batches(spark, data_dir), days)
+    jobs.vacuum_raw(store, read_load_batches(spark, data_dir), days, grace_days=0, entities=["trips"])
+    return jobs.raw_counts(store, ["trips"]).drop("entity")
 
 
 def user_stats_as_of(spark: SparkSession, data_dir: str, load: int = 300) -> DataFrame:
@@ -150,21 +173,16 @@ def busiest_user(spark: SparkSession, data_dir: str) -> str | None:
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the busiest user from every layer and return the curated trips afterwards.
 
-    The store is loaded with all loads as one run (raw users and trips, curated users
-    and trips, stats), then the user's rows are removed from each table.
+    All loads are taken as one, so the curated trips hold each id's newest version.
     """
     store = _store(spark, "erasure")
-    for e in (USERS, TRIPS):
-        rows = read_feed(spark, data_dir, e)
-        store.write_loads(f"raw/{e.name}", versions.normalized(rows, e))
-    store.replace("curated/trips", curated_trips(spark, data_dir))
-    users = versions.newest_per_key(versions.version_rows(read_feed(spark, data_dir, USERS), USERS), USERS)
-    store.replace("curated/users", versions.times_as_text(users, USERS).select(*USERS.columns))
-    jobs.refresh_stats(spark, store, overwrite=True)
+    source = jobs.FeedSource(spark, data_dir, lines=False)
+    jobs.ingest(spark, source, store, entities=["users", "trips"], one_load=True)
+    jobs.refresh_stats(spark, store)
     victim = busiest_user(spark, data_dir)
     if victim is not None:
-        jobs.erase_user(spark, store, victim)
-    return store.read("curated/trips")
+        jobs.erase_user(store, victim)
+    return jobs.curated(store, "trips")
 
 
 # Embedded, in-memory Derby ships with Spark; it lives inside the Spark JVM, so it
@@ -203,7 +221,7 @@ _CURATED_TRIPS_DDL = ", ".join(
 
 def jdbc_upsert(spark: SparkSession, data_dir: str, target: JdbcTarget | None = None) -> DataFrame:
     """The curated trips table kept in a relational database: the trip loads' passing
-    winners are staged in a database table and merged by id in one transaction.
+    winners are staged in a database table and merged by id, one transaction per load.
     Read back over JDBC with UTC wall-clock times.
     """
     use_utc(spark)
@@ -212,10 +230,9 @@ def jdbc_upsert(spark: SparkSession, data_dir: str, target: JdbcTarget | None =
     rows = versions.version_rows(read_feed(spark, data_dir, TRIPS), TRIPS)
     winners = versions.newest_per_key(rows, TRIPS, partition=("batch_id", "id"))
     typed = jobs.curated_form(winners.where(curate.passes_contracts(TRIPS)), TRIPS)
-    last = Window.partitionBy("id").orderBy(F.col("batch_id").desc())
-    incoming = typed.withColumn("_r", F.row_number().over(last)).where("_r = 1").drop("_r", "batch_id")
-    target.upsert(incoming, "CURATED_TRIPS", "id", column_types="id VARCHAR(50)")
-    return target.read("CURATED_TRIPS", timestamp_ntz=True).select(*curate.TYPED_TRIP_COLUMNS)
+    target.upsert_loads(typed, "CURATED_TRIPS", "id", column_types="id VARCHAR(50)")
+    stored = target.read("CURATED_TRIPS", timestamp_ntz=True, spread_by="updated_at")
+    return stored.select(*curate.TYPED_TRIP_COLUMNS)
 
 
 def jdbc_user_stats(spark: SparkSession, data_dir: str, target: JdbcTarget | None = None) -> DataFrame:
@@ -227,6 +244,64 @@ def jdbc_user_stats(spark: SparkSession, data_dir: str, target: JdbcTarget | Non
     return jobs.refresh_stats_in_database(target)
 
 
+def _database_runs(spark: SparkSession, data_dir: str, target: JdbcTarget, entities) -> Iterator[None]:
+    """The backlog of parsed loads as one run, then each load of raw lines as a run of its own."""
+    backlog, lines = (jobs.FeedSource(spark, data_dir, parsed=p, lines=not p) for p in (True, False))
+    jobs.ingest_into_database(backlog, target, entities, one_load=True)
+    yield
+    for load in sorted(set().union(*(lines.loads(e) for e in entities))):
+        jobs.ingest_into_database(lines, target, entities, [load])
+        yield
+
+
+def jdbc_ingest_job(spark: SparkSession, data_dir: str, target: JdbcTarget | None = None) -> DataFrame:
+    """Job 1 into a relational database, first the backlog, then load by load: the curated
+    tables of all entities read back and stacked.
+    """
+    target = target or embedded_target(spark)
+    for _ in _database_runs(spark, data_dir, target, LOAD_ORDER):
+        pass
+    return jobs.stack_entities({e: target.read(f"CURATED_{e.upper()}", timestamp_ntz=True) for e in LOAD_ORDER})
+
+
+def jdbc_stats_job(spark: SparkSession, data_dir: str, target: JdbcTarget | None = None) -> DataFrame:
+    """Job 2 in a relational database, after each run of job 1: users who drop out of the
+    statistics keep their last stored row.
+    """
+    target = target or embedded_target(spark)
+    for _ in _database_runs(spark, data_dir, target, ["trips"]):
+        stats = jobs.refresh_stats_in_database(target)
+    return stats
+
+
+def ingest_complete_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job 1 that curates a load only if as many rows arrived as the source announced: per
+    entity and load, rows announced and received, what they prove, and the ids curated.
+    """
+    store, announced = _store(spark, "complete-loads"), read_table(spark, data_dir, "load_manifest")
+    jobs.ingest(spark, jobs.FeedSource(spark, data_dir), store, announced=announced)
+    curated = jobs.load_report(store).select("entity", "batch_id", "upserted")
+    return (
+        jobs.completeness(store, announced).join(curated, ["entity", "batch_id"], "left")
+        .fillna(0, ["upserted"])
+        .select("entity", "batch_id", "expected_rows", "received_rows", "status", "upserted")
+    )
+
+
+def raw_vacuum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the raw layer stores after a vacuum: loads older than 30 days are retired, those
+    older than 37 are gone.
+    """
+    store = _store(spark, "raw-vacuum")
+    jobs.raw_append_all(spark, jobs.FeedSource(spark, data_dir, lines=False), store)
+    jobs.vacuum_raw(store, read_load_batches(spark, data_dir))
+    kept, retired = (
+        jobs.raw_counts(store, states=[state]).select("entity", "batch_id", F.lit(state).alias("state"), "raw_rows")
+        for state in ("kept", "retired")
+    )
+    return kept.unionByName(retired)
+
+
 def stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats table after refreshing it by keyed upsert after every trip load.
 
@@ -287,23 +362,11 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = _store(spark, "quarantine-report")
     jobs.ingest(spark, jobs.FeedSource(spark, data_dir), store)
-    parts = []
-    for e in ("cars", "drivers", "users", "trips"):
-        path = store.path("quarantine", e)
-        if not store.has_data(path):
-            continue
-        refused = store.read_loads(f"quarantine/{e}")
-        parts.append(
-            refused.select("batch_id", F.explode("broken").alias("b"))
-            .groupBy("batch_id", F.col("b.column_name").alias("column_name"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(e).alias("entity"), "batch_id", "column_name", "rows")
-        )
-    if not parts:
-        return spark.createDataFrame(
-            [], "entity string, batch_id long, column_name string, rows long"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [
+        jobs.quarantined(store, name).select("batch_id", F.explode("broken").alias("b"))
+        .groupBy("batch_id", F.col("b.column_name").alias("column_name"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("entity"), "batch_id", "column_name", "rows")
+        for name in LOAD_ORDER
+    ]
+    return reduce(DataFrame.unionByName, parts)

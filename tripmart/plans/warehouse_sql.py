@@ -78,6 +78,39 @@ USER_ERASURE_SQL = f"""WITH {CURATED_TRIPS_CTE}
 SELECT {_COLS} FROM curated
 WHERE "user" IS NULL OR "user" <> (SELECT "user" FROM victim)"""
 
+REVENUE_ADJUSTMENTS_SQL = f"""WITH {_LOAD_WINNERS}
+, counted AS (SELECT id, batch_id, reason = 'drop_off' AND price IS NOT NULL AND created_at IS NOT NULL AS counts,
+    CAST(created_at AS DATE) AS day, price FROM load_winners)
+, replaced AS (SELECT batch_id, lag(struct_pack(counts, day, price)) OVER (PARTITION BY id ORDER BY batch_id) AS old
+  FROM counted)
+, entries AS (SELECT batch_id, day, 1 AS n, price FROM counted WHERE counts
+  UNION ALL SELECT batch_id, old.day, -1, -old.price FROM replaced WHERE old.counts)
+SELECT batch_id, day, CAST(sum(n) AS BIGINT) AS trips_change, CAST(sum(price) AS DECIMAL(20,2)) AS revenue_change
+FROM entries GROUP BY ALL HAVING sum(n) <> 0 OR sum(price) <> 0"""
+
+RAW_VACUUM_SQL = """WITH rows AS (SELECT 'cars' AS entity, batch_id FROM car_feed
+  UNION ALL SELECT 'drivers', batch_id FROM driver_feed
+  UNION ALL SELECT 'users', batch_id FROM user_feed
+  UNION ALL SELECT 'trips', batch_id FROM trip_feed)
+, present AS (SELECT entity, batch_id, any_value(received_at) AS received_at, count(*) AS raw_rows
+  FROM rows LEFT JOIN load_batches USING (batch_id) GROUP BY ALL)
+, aged AS (SELECT *, (SELECT max(received_at) FROM present) - received_at AS age FROM present)
+SELECT entity, batch_id, CASE WHEN age > INTERVAL 30 DAY THEN 'retired' ELSE 'kept' END AS state, raw_rows
+FROM aged WHERE age IS NULL OR age <= INTERVAL 37 DAY"""
+
+LOAD_COMPLETENESS_SQL = """WITH expected AS (SELECT entity, batch_id,
+    CASE WHEN count(*) = count(expected_rows) THEN sum(expected_rows) END AS expected_rows
+  FROM load_manifest GROUP BY ALL)
+, received AS (SELECT 'trips' AS entity, batch_id, count(*) AS n FROM trip_feed GROUP BY ALL
+  UNION ALL SELECT 'users', batch_id, count(*) FROM user_feed GROUP BY ALL
+  UNION ALL SELECT 'drivers', batch_id, count(*) FROM driver_feed GROUP BY ALL
+  UNION ALL SELECT 'cars', batch_id, count(*) FROM car_feed GROUP BY ALL
+  UNION ALL SELECT split_part(file_name, '/', 1), batch_id, count(*) FROM feed_lines WHERE line <> '' GROUP BY ALL)
+SELECT entity, batch_id, CAST(expected_rows AS BIGINT) AS expected_rows, coalesce(n, 0) AS received_rows,
+  CASE WHEN expected_rows IS NULL THEN 'unproven' WHEN coalesce(n, 0) < expected_rows THEN 'short'
+    WHEN n > expected_rows THEN 'excess' ELSE 'complete' END AS status
+FROM expected FULL JOIN received USING (entity, batch_id)"""
+
 INGEST_RESTART_SQL = """SELECT 'trips' AS entity, batch_id, count(*) AS raw_rows FROM trip_feed GROUP BY ALL
 UNION ALL SELECT 'users', batch_id, count(*) FROM user_feed GROUP BY ALL
 UNION ALL SELECT 'drivers', batch_id, count(*) FROM driver_feed GROUP BY ALL
@@ -136,5 +169,7 @@ def warehouse_sql() -> dict[str, str]:
         "raw_partition_retention": RAW_PARTITION_RETENTION_SQL,
         "user_erasure": USER_ERASURE_SQL,
         "ingest_restart": INGEST_RESTART_SQL,
+        "revenue_adjustments": REVENUE_ADJUSTMENTS_SQL,
+        "raw_vacuum": RAW_VACUUM_SQL,
         "stats_upsert": STATS_UPSERT_SQL,
     }

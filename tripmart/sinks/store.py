@@ -1,37 +1,37 @@
-"""A Parquet warehouse store: raw, curated, quarantine and stats tables under one root.
+"""A Parquet warehouse store: tables of loads and keyed tables under one root.
 
 Layout under ``root`` (any Hadoop file system path the cluster shares):
 
-- ``raw/<entity>``: every delivered row in raw text form, partitioned by ``batch_id``.
-  Writes use dynamic partition overwrite, so rerunning a load replaces exactly that
-  load's partition and leaves the others alone. Loads retired by a retention policy
-  are listed in ``_retired/raw/<entity>`` and no longer read until delivered again.
-- ``curated/<entity>`` and ``stats``: keyed tables kept as numbered versions
-  ``v000001, v000002, ...``. A write produces a complete new version and only then
-  creates its marker file in ``_commits``; readers take the newest committed version. A
-  write that fails leaves the previous version current, and a reader never sees a half
-  written table. One writer at a time is assumed.
-- ``quarantine/<entity>``: refused rows with the contracts they broke, by load.
-- ``_loads/<entity>``: one marker file per load whose rows of that entity are curated.
-
-The store deletes only what the same run wrote: staging folders, retired loads of tables
-that it created, and versions that ``keep_newest`` is asked to drop. Files of earlier runs
-stay until an operator removes them.
+- ``raw/<entity>``: every delivered row in raw text form, one folder per load.
+- ``history/<entity>``: each load's newest version per id, with the contracts it breaks. The
+  curated table is read from it, see ``tripmart.jobs.curated``, so that a load writes its own
+  rows only.
+- ``stats``: a keyed table kept as numbered versions ``v000001, v000002, ...``. A write
+  produces a complete new version and only then creates its marker file in ``_commits``;
+  readers take the newest committed version.
+
+A write that fails leaves every table as it was. One writer per table at a time is assumed.
+
+The store deletes only folders that the same process wrote. It never deletes files of earlier
+processes; ``LoadTable.delete_unread`` names those that are no longer read.
 """
 
 from __future__ import annotations
 
-import time
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.session import use_utc
+from tripmart.sinks.loads import LoadTable
 
 COMMITS = "_commits"
 
+#: Folders that this process wrote, under any store. Only these may be deleted.
+_WRITTEN: set[str] = set()
+
 
 class Store:
     """Tables of one warehouse under ``root``."""
@@ -39,7 +39,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = use_utc(spark)
         self.root = root.rstrip("/")
-        self._created: set[str] = set()
+        self._entries: dict[str, list[dict]] = {}
 
     # ------------------------------------------------------------ paths and files
 
@@ -67,24 +67,21 @@ class Store:
                 return True
         return False
 
-    def _remove_own(self, path: str) -> None:
-        """Remove a folder this run created (staging only)."""
-        fs, p = self._fs(path)
-        if fs.exists(p):
-            fs.delete(p, True)
-
-    def new_staging(self) -> str:
-        """A fresh staging folder for this run; remove it with ``drop_staging``."""
-        return self.path("_staging", f"run-{uuid.uuid4().hex}")
+    def written(self, path: str) -> None:
+        """Note a folder that this process is about to write."""
+        _WRITTEN.add(path)
 
-    def drop_staging(self, path: str) -> None:
-        if "/_staging/run-" not in path:
-            raise ValueError("only staging folders created by this store can be dropped")
-        self._remove_own(path)
+    def remove_written(self, path: str) -> bool:
+        """Delete a folder if this process wrote it or the folder around it."""
+        if not any(path == own or path.startswith(f"{own}/") for own in _WRITTEN):
+            return not self.exists(path)
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+        return True
 
     # ------------------------------------------------------------ versioned tables
 
-    def _markers(self, path: str, prefix: str) -> list[str]:
+    def markers(self, path: str, prefix: str) -> list[str]:
         """Names of the marker files directly under ``path`` starting with ``prefix``."""
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -101,7 +98,7 @@ class Store:
         fs.create(p, False).close()
 
     def _committed(self, name: str) -> int | None:
-        versions = [int(m[1:]) for m in self._markers(self.path(name, COMMITS), "v")]
+        versions = [int(m[1:]) for m in self.markers(self.path(name, COMMITS), "v")]
         return max(versions) if versions else None
 
     def has_table(self, name: str) -> bool:
@@ -116,9 +113,9 @@ class Store:
 
     def write_version(self, name: str, rows: DataFrame) -> int:
         """Write ``rows`` as the next version of ``name`` and commit it."""
-        v = (self._committed(name) or 0) + 1
+        v = 1 + max([0, *(int(m[1:]) for m in self.markers(self.path(name), "v"))])
+        self.written(self.path(name, f"v{v:06d}"))
         rows.write.mode("errorifexists").parquet(self.path(name, f"v{v:06d}"))
-        self._created.add(self.path(name, f"v{v:06d}"))
         self._touch(self.path(name, COMMITS, f"v{v:06d}"))
         return v
 
@@ -142,65 +139,46 @@ class Store:
         """Make ``rows`` the whole content of ``name`` (a new version)."""
         return self.write_version(name, rows)
 
-    def keep_newest(self, name: str) -> None:
-        """Delete the older versions of a keyed table that this run wrote."""
-        for v in range(1, self._committed(name) or 1):
-            if (path := self.path(name, f"v{v:06d}")) in self._created:
-                self._remove_own(path)
+    def keep_newest(self, name: str) -> list[str]:
+        """Delete older versions of a keyed table that this process wrote; returns the others."""
+        paths = [self.path(name, m) for m in self.markers(self.path(name), "v") if int(m[1:]) < self._committed(name)]
+        return [path for path in paths if not self.remove_written(path)]
 
-    # ------------------------------------------------------------ load-partitioned tables
+    # ------------------------------------------------------------ tables of loads
 
     def write_loads(self, name: str, rows: DataFrame) -> None:
-        """Write rows partitioned by ``batch_id``; loads present replace their partition.
-
-        Retired loads among them are read again.
-        """
-        if not self.exists(self.path(name)):
-            self._created.add(self.path(name))
-        if retired := self.retired_loads(name):
-            back = rows.select("batch_id").distinct().where(F.col("batch_id").isin(retired))
-            self._log_retired(name, back, False)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(name))
-        )
-
-    def retired_loads(self, name: str) -> list[int]:
-        """Loads whose last entry in the log is a retirement (bounded by the number of loads)."""
-        p = self.path("_retired", name)
-        if not self.exists(p):
-            return []
-        log = self.spark.read.parquet(p).groupBy("batch_id").agg(F.max_by("retired", "at").alias("retired"))
-        return [r["batch_id"] for r in log.where("retired").collect()]
-
-    def _log_retired(self, name: str, batch_ids: DataFrame, retired: bool) -> None:
-        now = F.lit(time.time_ns())
-        batch_ids.select(F.col("batch_id").cast("long"), F.lit(retired).alias("retired"), now.alias("at")).distinct(
-        ).write.mode("append").parquet(self.path("_retired", name))
-
-    def read_loads(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Rows of a load-partitioned table, retired loads excluded."""
-        p = self.path(name)
-        if not self.has_data(p):
-            if schema is None:
-                raise FileNotFoundError(f"table {name} does not exist under {self.root}")
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.option("basePath", p).parquet(p)
-        rows = rows.withColumn("batch_id", F.col("batch_id").cast("long"))
-        retired = self.retired_loads(name)
-        return rows.where(~F.col("batch_id").isin(retired)) if retired else rows
-
-    def retire_loads(self, name: str, batch_ids: DataFrame) -> None:
-        """Stop reading the given loads of a raw table (``batch_ids(batch_id)``).
-
-        Their folders are deleted if this run created the table.
-        """
-        self._log_retired(name, batch_ids, True)
-        if self.path(name) in self._created:
-            for batch in self.retired_loads(name):
-                self._remove_own(self.path(name, f"batch_id={batch}"))
+        """Write whole loads, told apart by ``batch_id``; loads present are replaced."""
+        LoadTable(self, name).write(rows)
+
+    def read_loads(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+        """The current rows of a table of loads."""
+        return LoadTable(self, name).read(schema)
+
+    def add_entry(self, folder: str, entry: dict) -> None:
+        """Add a numbered entry to a log; it appears whole or not at all."""
+        number = len(self.entries(folder))
+        fs, path = self._fs(f"{folder}/entry-{number:09d}")
+        _, draft = self._fs(f"{folder}/_draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        try:
+            out.write(bytearray(json.dumps(entry).encode()))
+        finally:
+            out.close()
+        if not fs.rename(draft, path):
+            raise RuntimeError(f"another writer has added {path}")
+
+    def entries(self, folder: str) -> list[dict]:
+        """The entries of a log in order. Entries never change, so each is read once."""
+        to_text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+        known = self._entries.setdefault(folder, [])
+        while self.exists(path := f"{folder}/entry-{len(known):09d}"):
+            fs, p = self._fs(path)
+            stream = fs.open(p)
+            try:
+                known.append(json.loads(to_text(stream, "UTF-8")))
+            finally:
+                stream.close()
+        return list(known)
 
     # ------------------------------------------------------------ stream epochs
 
@@ -228,7 +206,7 @@ class Store:
     def latest_mark(self, folder: str, before_epoch: int) -> str | None:
         """The value recorded by the latest epoch before ``before_epoch``, if any."""
         epochs = [
-            int(m.split("=", 1)[1]) for m in self._markers(folder, "epoch=")
+            int(m.split("=", 1)[1]) for m in self.markers(folder, "epoch=")
             if int(m.split("=", 1)[1]) < before_epoch
         ]
         return self.read_mark(folder, max(epochs)) if epochs else None
@@ -238,13 +216,3 @@ class Store:
         if not self.has_data(p):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.option("basePath", p).parquet(p)
-
-    # ------------------------------------------------------------ load log
-
-    def completed_loads(self, entity: str) -> list[int]:
-        """Loads whose rows of ``entity`` are curated (one marker file per load)."""
-        return sorted(int(m.split("=", 1)[1]) for m in self._markers(self.path("_loads", entity), "load="))
-
-    def mark_completed(self, entity: str, batch_ids: list[int]) -> None:
-        for b in batch_ids:
-            self._touch(self.path("_loads", entity, f"load={int(b)}"))

@@ -21,7 +21,7 @@ JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 #: ``2026-06-28 10:00:00.123 UTC``, or ISO 8601 with an offset or Z.
 TIME_FORMS = (
-    r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?( UTC)?|T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?))$"
+    r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?( UTC)?|T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?))\z"
 )
 
 
@@ -121,3 +121,51 @@ def malformed_fields(lines: DataFrame) -> DataFrame:
         parsed.select("line_id", "entity", F.explode(problems).alias("p"))
         .select("line_id", "entity", "p.field", "p.problem")
     )
+
+
+_DECLARED = {
+    e.name: {f.name: "array" if isinstance(f.dataType, T.ArrayType) else "string" for f in e.schema} for e in ENTITIES.values()
+}
+
+
+def field_types(lines: DataFrame) -> DataFrame:
+    """Which fields feed files hold, and of which JSON types, against the declared schema.
+
+    One row per ``entity``, top-level ``field`` and ``json_type``, also ``missing`` where a line
+    lacks a declared field: number of ``lines``, ``first_batch``, ``last_batch`` and ``status``
+    (``ok``, ``retyped`` or ``undeclared``). Lines that aren't a JSON object are ignored. Lines
+    are read as variants, so no schema is assumed, and are counted by load at once; all that
+    follows works on those few counts.
+    """
+    objects = lines.select(
+        entity_of_file("file_name").alias("entity"), "batch_id", F.try_parse_json("line").alias("v")
+    ).where(F.schema_of_variant("v").startswith("OBJECT"))
+    per_load = objects.groupBy("entity", "batch_id").agg(F.count(F.lit(1)).alias("all"))
+    shape = F.schema_of_variant("value")
+    json_type = (
+        F.when(shape == "VOID", "null").when(shape == "STRING", "string").when(shape == "BOOLEAN", "boolean")
+        .when(shape.startswith("ARRAY"), "array").when(shape.startswith("OBJECT"), "object").otherwise("number")
+    )
+    fields = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("v").outer()))
+    found = (
+        fields.select("entity", "batch_id", F.col("key").alias("field"), json_type.alias("json_type"))
+        .groupBy("entity", "batch_id", "field", "json_type").agg(F.count(F.lit(1)).alias("lines"))
+    )
+    declared = objects.sparkSession.createDataFrame(
+        [(e, f, t) for e, types in _DECLARED.items() for f, t in types.items()], "entity string, field string, declared string"
+    )
+    held = found.groupBy("entity", "batch_id", "field").agg(F.sum("lines").alias("held"))
+    missing = (
+        per_load.join(declared, "entity").join(held, ["entity", "batch_id", "field"], "left")
+        .withColumn("lines", F.col("all") - F.coalesce("held", F.lit(0))).where("lines > 0")
+        .select("entity", "batch_id", "field", F.lit("missing").alias("json_type"), "lines")
+    )
+    fits = F.col("json_type").isin("null", "missing") | (F.col("json_type") == F.col("declared"))
+    status = F.when(F.col("declared").isNull(), "undeclared").when(fits, "ok").otherwise("retyped")
+    return (
+        found.unionByName(missing)
+        .groupBy("entity", "field", "json_type")
+        .agg(F.sum("lines").alias("lines"), F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
+        .join(declared, ["entity", "field"], "left")
+        .select("entity", "field", "json_type", "lines", "first_batch", "last_batch", status.alias("status"))
+    )
