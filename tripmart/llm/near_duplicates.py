@@ -11,9 +11,10 @@ lets the JVM count differing values with a few integer operations.
 
 Large groups of copies never become all their pairs. Documents with the same set count as
 one. A shingle that no other candidate has can't be shared, which bounds a document's
-similarity to any other. Each bucket first links its members to the one that shares most;
-only members that this leaves in different components, and whose bounds still allow a link,
-are compared with each other.
+similarity to any other. Each bucket first links its members to the one that shares most, its
+centre. Two members that this leaves in different components have at most as much in common
+with each other as with the centre, but for shingles that the centre lacks. So only those that
+share enough of these, or need none, are compared.
 """
 
 from __future__ import annotations
@@ -92,6 +93,23 @@ def _shingle_sets(width: int):
     return run
 
 
+def _beyond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles each document shares with its bucket's centre, and its other ones."""
+    for batch in batches:
+        sizes, inside, beyond = [], [], []
+        for own, core in zip(batch.column("own"), batch.column("core"), strict=True):
+            own, core = (np.frombuffer(s.as_buffer(), np.uint64) for s in (own, core))
+            held = np.isin(own, core, assume_unique=True)
+            sizes.append(len(own))
+            inside.append(int(held.sum()))
+            beyond.append(own[~held].view(np.int64))
+        kept = ["centre", "doc_id", "label", "away"]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in kept), pa.array(sizes, pa.int64()), pa.array(inside, pa.int64()), pa.array(beyond, pa.list_(pa.int64()))],
+            [*kept, "n", "inside", "beyond"],
+        )
+
+
 def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document and shingle, with 32 bits of its hash."""
     for batch in batches:
@@ -231,13 +249,38 @@ def near_duplicates(
         "labelled",
     )
     split = labelled.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    open_ = labelled.join(split.select("bucket"), "bucket", "left_semi")
-    one, other = (open_.select("bucket", "centre", F.struct("doc_id", "label", F.col("n").alias("n_shingles"), "common").alias(x)) for x in "xy")
-    rest = (
-        one.join(other.drop("centre"), "bucket")
-        .where("x.doc_id < y.doc_id and x.label != y.label and x.doc_id != centre and y.doc_id != centre")
-        .where(may_link("x", "y"))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    home = label.select(F.col("node").alias("centre"), F.col("label").alias("home"))
+    open_ = (
+        labelled.join(split.select("bucket"), "bucket", "left_semi")
+        .where("doc_id != centre").select("centre", "doc_id", "label").distinct()
+        .join(home, "centre", "left").withColumn("away", F.col("label") != F.coalesce("home", "centre")).drop("home")
+    )
+    parted = scratch.save(
+        open_.join(sets.select("doc_id", F.col("shingles").alias("own")), "doc_id")
+        .join(sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("core")), "centre")
+        .mapInArrow(_beyond, "centre long, doc_id long, label long, away boolean, n long, inside long, beyond array<long>"),
+        "parted",
+    )
+
+    def similar(x: str, y: str, shared: Column) -> Column:
+        """Whether two documents can be similar with ``shared`` shingles that their centre lacks."""
+        most = F.least(f"{x}.inside", f"{y}.inside") + shared
+        return 100 * most >= similar_percent * (F.col(f"{x}.n") + F.col(f"{y}.n") - most)
+
+    # Of two documents in different components, one at least isn't in the centre's.
+    facts_of = F.struct("doc_id", "label", "away", "n", "inside")
+    one, other = parted.where("away").withColumn("x", facts_of), parted.withColumn("y", facts_of)
+    apart = (F.col("x.label") != F.col("y.label")) & (~F.col("y.away") | (F.col("x.doc_id") < F.col("y.doc_id")))
+    smallest = F.ceil(F.col("n") * similar_percent / 100)
+    alone = one.where(100 * F.col("inside") >= similar_percent * (F.col("n") + smallest - F.col("inside")))
+    needless = alone.select("centre", "x").join(other.select("centre", "y"), "centre").where(apart & similar("x", "y", F.lit(0)))
+    by_code = [side.select("centre", name, F.explode("beyond").alias("code")) for side, name in ((one, "x"), (other, "y"))]
+    sharing = (
+        by_code[0].join(by_code[1], ["centre", "code"]).where(apart)
+        .groupBy("centre", "x", "y").agg(F.count("*").alias("shared")).where(similar("x", "y", F.col("shared")))
+    )
+    rest = needless.select("x", "y").union(sharing.select("x", "y")).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
     )
     second = links(rest.distinct(), "cross-links")
     component = connected_components(first.union(second))
@@ -251,7 +294,8 @@ def near_duplicates(
     )
     answer = scratch.save(answer, "answer")
     scratch.drop(
-        "sketches", "classes", "buckets", "candidates", "sets", "facts", "members", "labelled", "star-links", "cross-links"
+        "sketches", "classes", "buckets", "candidates", "sets", "facts", "members", "labelled", "parted",
+        "star-links", "cross-links",
     )
     return answer
 
