@@ -152,10 +152,17 @@ def grade_documents(documents: DataFrame, model: GradeModel) -> DataFrame:
     return add_columns(documents, _grade(model), "expected_grade double, top_chance double, selected boolean")
 
 
-def rated_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grades from ``labels(doc_id, quality, toxic)``: 0 poor, 1 sound but toxic, 2 sound."""
+def rated_documents(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """Texts with a grade from ``labels(doc_id, quality, toxic)``: 0 poor, 1 sound but toxic, 2 sound.
+
+    At most ``most`` labels count, chosen by a hash of the id. They are chosen without texts, so
+    only the texts of the sample leave their place.
+    """
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
-    return documents.select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    grades = labels.select("doc_id", grade.alias("grade")).where("grade is not null")
+    known = grades.join(documents.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
