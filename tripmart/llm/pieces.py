@@ -48,7 +48,7 @@ class Pieces:
             self.plain[i] = bytes([byte])
 
     def segment(self, text: str, skips: bytes = b"") -> tuple[int, list[int]]:
-        """Number of merges in a span of text, and its ids; ``skips`` has a 1 for each turn to skip."""
+        """Number of turns that a span of text takes, and its ids; ``skips`` has a 1 for each turn to skip."""
         # A literal space mark is no space: it goes out as bytes, like all unknown characters.
         parts = ["\0" if c == SPACE else SPACE if c == " " else c for c in text]
         n, scores = len(parts), self.scores
@@ -57,12 +57,13 @@ class Pieces:
             (scores[p], i, i + 1, p) for i in range(n - 1) if (p := parts[i] + parts[i + 1]) in scores
         ]
         heapify(agenda)
-        turns = iter(skips)
+        turns, skipped = iter(skips), 0
         while agenda:
             _, left, right, piece = heappop(agenda)
             if not parts[left] or not parts[right] or after[left] != right or parts[left] + parts[right] != piece:
                 continue
             if next(turns, 0):
+                skipped += 1
                 continue
             parts[left], parts[right], follow = piece, "", after[right]
             after[left] = follow
@@ -78,7 +79,34 @@ class Pieces:
                 ids.append(self.ids[part])
             elif part:
                 ids.extend(self.bytes[b] for b in text[i].encode())
-        return parts.count(""), ids
+        return parts.count("") + skipped, ids
+
+
+class Varied:
+    """Segmentations with skipped merges, kept for the short spans that come again.
+
+    A result depends on the span and on the skipped turns among those that it takes, so the
+    same ids are found as by segmenting anew.
+    """
+
+    def __init__(self, pieces: Pieces, most: int = 600_000, longest: int = 24):
+        self.pieces, self.most, self.longest, self.known = pieces, most, longest, {}
+
+    def ids(self, span: bytes, skips: bytes) -> list[int]:
+        if len(span) > self.longest:
+            return self.pieces.segment(span.decode(), skips)[1]
+        at = skips.find(1)
+        while at >= 0:
+            follow = skips.find(1, at + 1)
+            found = self.known.get((span, skips[: at + 1]))
+            if found and (follow < 0 or found[0] <= follow):
+                return found[1]
+            at = follow
+        turns, ids = self.pieces.segment(span.decode(), skips)
+        if len(self.known) >= self.most:
+            self.known.clear()
+        self.known[span, skips[: skips.rfind(1, 0, turns) + 1]] = turns, ids
+        return ids
 
 
 def _spans(data: np.ndarray, bounds: np.ndarray, apart: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +136,7 @@ def _skips(keys: np.ndarray, turns: np.ndarray, dropout: float) -> tuple[np.ndar
 
 
 def _varied(
-    pieces: Pieces, found: np.ndarray, sizes: np.ndarray, data: np.ndarray,
+    varied: Varied, found: np.ndarray, sizes: np.ndarray, data: np.ndarray,
     starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, dropout: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all spans and their numbers, from ``found``: each span's number of merges and plain ids.
@@ -124,7 +152,7 @@ def _varied(
     skips, at = _skips(keys[anew], 3 * (ends - starts), dropout)
     text, skips, ids, bounds = data.tobytes(), skips.tobytes(), array("I"), [0]
     for start, end, a, b in zip(starts.tolist(), ends.tolist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
-        ids.extend(pieces.segment(text[start:end].decode(), skips[a:b])[1])
+        ids.extend(varied.ids(text[start:end], skips[a:b]))
         bounds.append(len(ids))
     first[anew], sizes[anew] = len(found) + np.array(bounds[:-1]), np.diff(bounds)
     ends = np.cumsum(sizes)
@@ -139,6 +167,7 @@ def _encode(path: str, seed: int, dropout: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, name = _load(path), (path, "spans")
+        varied = _loaded.get((path, "varied")) or _loaded.setdefault((path, "varied"), Varied(pieces))
         # The store holds what spans are without dropout, after their number of merges.
         store = _loaded.get(name) or _loaded.setdefault(name, SpanIds(plain))
         for batch in text_slices(batches):
@@ -151,7 +180,7 @@ def _encode(path: str, seed: int, dropout: float):
             documents = mix(ids.astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
             place = starts - np.repeat(bounds[:-1], np.diff(cuts))
             keys = mix(np.repeat(documents, np.diff(cuts)) + place.astype(np.uint64))
-            found, sizes = _varied(pieces, found, sizes, data, starts, ends, keys, dropout)
+            found, sizes = _varied(varied, found, sizes, data, starts, ends, keys, dropout)
             offsets = np.concatenate([[0], np.cumsum(sizes)])[cuts].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.astype(np.int32)))],

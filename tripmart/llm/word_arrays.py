@@ -102,8 +102,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, folded:
 class SpanIds:
     """Token ids of spans of text, kept by hash for the spans that come again.
 
-    ``encode`` gives a span's ids when it is first seen; past ``most`` spans the store
-    starts anew, which bounds its memory.
+    ``encode`` gives a span's ids when it is first seen; past ``most`` spans, or four times as
+    many ids, the store starts anew, which bounds its memory.
     """
 
     def __init__(self, encode, most: int = 3_000_000):
@@ -116,7 +116,7 @@ class SpanIds:
 
     def look_up(self, hashes, data, starts, ends) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all spans, one after the other, and the number of each span's ids."""
-        if len(self.hashes) > self.most:
+        if len(self.hashes) > self.most or len(self.ids) > 4 * self.most:
             self._empty()
         distinct, example, back = np.unique(hashes, return_index=True, return_inverse=True)
         place = np.searchsorted(self.hashes, distinct)
