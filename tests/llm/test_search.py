@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import binary_search
 from tripmart.llm.binary_search import nearest_codes
 from tripmart.llm.url_rules import RULES, judge_urls, noisy_urls
-from tripmart.llm.vector_search import nearest_vectors
+from tripmart.llm.vector_search import COPIES, COPY_RATIO, _distances, _lift, fit_lists, fit_ratio, nearest_vectors
 
 
 def test_nearest_codes_are_exact(spark):
@@ -59,6 +59,23 @@ def test_nearest_vectors_recall(spark):
     assert found >= 0.9 * 20 * len(got)
 
 
+def test_queries_read_few_lists_and_find_most():
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(400, 24))
+    x = centres[rng.integers(0, 400, 12_000)] + 0.4 * rng.normal(size=(12_000, 24))
+    largest = np.linalg.norm(x, axis=1).max()
+    lists = fit_lists(_lift(x[:6000], largest, True), 64)
+    ratio = fit_ratio(lists, x[6000:9000], largest, 5)
+    asked, stored = x[9000:9200], lists.within(_lift(x, largest, True), COPY_RATIO, COPIES)
+    read = lists.within(_lift(asked, largest, False), ratio)
+    distance = _distances(_lift(asked, largest, False), lists.centroids)
+    exact = [np.flatnonzero(d <= d.min() * ratio) for d in distance]
+    assert sum(len(set(a) & set(b)) for a, b in zip(read, exact)) >= 0.98 * sum(map(len, exact))
+    nearest = np.argsort(-(asked @ x.T), axis=1)[:, :20]
+    assert np.mean([bool(set(stored[v]) & set(lists_)) for row, lists_ in zip(nearest, read) for v in row]) >= 0.9
+    assert np.mean([len(r) for r in read]) < 0.5 * 64
+
+
 def test_equal_products_go_to_the_smaller_id(spark):
     rng = np.random.default_rng(6)
     x = np.array([[n >> b & 1 for b in range(9)] for n in rng.permutation(np.arange(1, 301))], np.float32)

@@ -2,10 +2,11 @@
 
 Centroids are fitted on a bounded sample by splitting it again and again in halves of equal
 size, so no list gets much more than its share. Vectors near the border of several lists
-are stored in each of them; these lists are found by walking a neighbour graph of the
-centroids that every task holds in memory. A query is compared with all centroids, so that it
-misses none, and reads the lists whose centroids are not much farther away than its nearest
-one. Lists and the queries that read them are cut into blocks of bounded size.
+are stored in each of them. Lists are found by walking a neighbour graph of the centroids that
+every task holds in memory. A query reads the lists whose centroids are not much farther away
+than its nearest one: its walk widens until it has passed that distance. How much farther is
+measured on vectors that the centroids weren't fitted on. Lists and the queries that read them
+are cut into blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -30,8 +31,13 @@ GRAPH_LINKS = 12
 #: A vector is copied to lists at most this much farther away than its nearest, up to COPIES.
 COPY_RATIO = 1.05
 COPIES = 3
-#: A query reads the lists at most this much farther away than its nearest.
-READ_RATIO = 1.45
+#: Share of the nearest vectors that the lists read by a query should hold.
+WANTED = 0.97
+#: Bound of the further sample that shows how far queries must look for that.
+TRIAL_VECTORS = 10_000
+TRIAL_QUERIES = 500
+#: Centroids that a walk keeps at first.
+FIRST_BEAM = 12
 BLOCK_ROWS = 4096
 
 
@@ -64,10 +70,25 @@ class Lists:
             row, at = np.nonzero(fresh)
             row, node = np.repeat(row, self.links.shape[1]), self.links[best[row, at]].ravel()
             unseen = ~seen[row, node]
-            row, node = np.unique(np.stack([row[unseen], node[unseen]]), axis=1)
+            row, node = np.divmod(np.unique(row[unseen] * n + node[unseen]), n)
             seen[row, node] = True
             distance[row, node] = np.linalg.norm(vectors[row] - self.centroids[node], axis=1)
 
+    def within(self, vectors: np.ndarray, ratio: float, most: int | None = None) -> list[np.ndarray]:
+        """Centroids of each vector at most ``ratio`` times as far away as its nearest one.
+
+        Nearest first, and only the first ``most`` if given.
+        """
+        found, rows, beam = [None] * len(vectors), np.arange(len(vectors)), FIRST_BEAM
+        while len(rows):
+            near, distance = self.walk(vectors[rows], beam)
+            chosen = distance <= distance[:, :1] * ratio + 1e-6
+            done = ~chosen[:, -1] | (beam >= (most or len(self.centroids)))
+            for i in np.flatnonzero(done):
+                found[rows[i]] = near[i, chosen[i]][:most]
+            rows, beam = rows[~done], 2 * beam
+        return found
+
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     square = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T
@@ -95,6 +116,23 @@ def fit_lists(sample: np.ndarray, lists: int) -> Lists:
     return Lists(centroids, np.column_stack([near[:, 1 : GRAPH_LINKS + 1], ring]))
 
 
+def fit_ratio(lists: Lists, trial: np.ndarray, largest: float, near: int) -> float:
+    """How much farther away than its nearest list a query must look to find ``WANTED`` of its
+    ``near`` nearest vectors, measured on the vectors of ``trial``."""
+    near = min(near, len(trial) - 1)
+    if near < 1 or len(lists.centroids) == 1:
+        return 1.0
+    asked = trial[:TRIAL_QUERIES]
+    product = asked.astype(np.float64) @ trial.T
+    np.fill_diagonal(product, -np.inf)
+    wanted = np.argpartition(-product, near - 1, axis=1)[:, :near]
+    away = _distances(_lift(asked, largest, False), lists.centroids)
+    away /= np.maximum(away.min(1), 1e-6)[:, None]
+    stored = lists.within(_lift(trial, largest, True), COPY_RATIO, COPIES)
+    needed = [away[q, stored[v]].min() for q, row in enumerate(wanted) for v in row]
+    return float(np.quantile(needed, WANTED))
+
+
 def sound_vectors(embeddings: DataFrame) -> DataFrame:
     """Rows ``(vec_id, embedding)`` that can be compared.
 
@@ -113,7 +151,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _route(lists: Lists, largest: float, copies: int | None):
+def _route(lists: Lists, largest: float, ratio: float, copies: int | None = None):
     """Add the lists that store a vector (``copies`` given) or that a query reads."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,12 +159,9 @@ def _route(lists: Lists, largest: float, copies: int | None):
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 x = _lift(_matrix(part.column("embedding")), largest, copies is not None)
-                near, distance = lists.walk(x, 8 if copies else len(lists.centroids))
-                chosen = distance <= distance[:, :1] * (COPY_RATIO if copies else READ_RATIO) + 1e-6
-                if copies:
-                    chosen[:, copies:] = False
+                near = lists.within(x, ratio, copies)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array([n[c] for n, c in zip(near, chosen, strict=True)], pa.list_(pa.int64()))],
+                    [*part.columns, pa.array(near, pa.list_(pa.int64()))],
                     [*part.schema.names, "lists"],
                 )
 
@@ -197,19 +232,21 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = NEAREST) -
     n, largest = distinct.agg(F.count("*"), F.max(norm)).first()
     if not n:
         return rows.selectExpr("vec_id query_id", "0 rank", "vec_id", "0D score").limit(0)
-    sample = distinct.orderBy("vector").limit(SAMPLE_VECTORS).select("embedding").toArrow()
-    lists = fit_lists(_lift(_matrix(sample.column(0)), largest, True), min(MOST_LISTS, max(1, n // LIST_VECTORS)))
+    sample = _matrix(distinct.orderBy("vector").limit(SAMPLE_VECTORS + TRIAL_VECTORS).select("embedding").toArrow().column(0))
+    sample, trial = np.split(sample, [-(-2 * len(sample) // 3)])
+    lists = fit_lists(_lift(sample, largest, True), min(MOST_LISTS, max(1, n // LIST_VECTORS)))
+    ratio = fit_ratio(lists, trial, largest, max(1, round(k * len(trial) / n)))
 
     routed = "vector long, first_id long, embedding array<float>, lists array<long>"
     distinct_rows = distinct.select("vector", F.col("first_id").cast("long"), F.col("embedding").cast("array<float>").alias("embedding"))
     stored = scratch.save(
-        distinct_rows.mapInArrow(_route(lists, largest, COPIES), routed)
+        distinct_rows.mapInArrow(_route(lists, largest, COPY_RATIO, COPIES), routed)
         .select("vector", "first_id", "embedding", F.explode("lists").alias("list")),
         "stored",
     )
     asked = scratch.save(
         distinct_rows.join(distinct.where("asks").select("vector"), "vector", "left_semi")
-        .mapInArrow(_route(lists, largest, None), routed)
+        .mapInArrow(_route(lists, largest, ratio), routed)
         .select("vector", "first_id", "embedding", F.explode("lists").alias("list")),
         "asked",
     )
