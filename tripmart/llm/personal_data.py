@@ -31,7 +31,9 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/?#@]+@[A-Za-z0-9.-]+")
-_ACCOUNT = re.compile(r"[\s:.#]{0,3}([A-Za-z0-9](?:[\x20-]?[A-Za-z0-9])*)")
+#: Groups of letters and digits that hold a digit each.
+_ACCOUNT = re.compile(r"[\s:.#]{0,3}([A-Za-z]{0,34}[0-9][A-Za-z0-9]*(?:[\x20-][A-Za-z]{0,34}[0-9][A-Za-z0-9]*)*)")
+_DIGITS = re.compile(r"[0-9]+")
 _OTHER = re.compile(r"[^0-9]")
 
 Span = tuple[int, int, bool]  # start, end, valid
@@ -53,7 +55,9 @@ def _email(text: str, at: int, free: int) -> Span | None:
 
 def _ip(text: str, at: int, free: int) -> Span | None:
     found = _IP.match(text, at)
-    return found and (at, found.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found[0].split(".")))
+    if not found:  # nor can a match start at a later digit of the same number
+        return at, _DIGITS.match(text, at).end(), False
+    return (at, found.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found[0].split(".")))
 
 
 def _card(text: str, at: int, free: int) -> Span | None:
@@ -78,15 +82,8 @@ def _login(text: str, at: int, free: int) -> Span | None:
 
 def _account(text: str, at: int, free: int) -> Span | None:
     """The number after a cue that ends before ``at``: 8 to 34 letters and digits."""
-    found = _ACCOUNT.match(text, at, at + 60)
-    if not found:
-        return None
-    end, size, last = found.start(1), 0, found.start(1)
-    for part in re.finditer(r"[A-Za-z0-9]+", found[1]):
-        if not any(c.isdigit() for c in part[0]):
-            break
-        size, last = size + len(part[0]), end + part.end()
-    return found.start(1), last, 8 <= size <= 34
+    found = _ACCOUNT.match(text, at)
+    return found and (*found.span(1), 8 <= sum(c not in " -" for c in found[1]) <= 34)
 
 
 PARSERS: dict[str, list[tuple[int, Callable]]] = {
