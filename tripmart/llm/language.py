@@ -8,11 +8,11 @@ own dictionary and the languages no longer differ.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,11 +31,11 @@ SEARCH = {
 #: A text is rejected if the best language saves less than this share over the next one.
 MARGIN = 0.004
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str) -> str:
-    """The words of a text in lower case, without digits and signs."""
+    """The words of a text in lower case, without numbers and signs."""
     return _NO_LETTERS.sub(" ", text.lower())
 
 
@@ -44,14 +44,17 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """Dictionary per language from ``labelled(doc_id, text, lang)``.
 
-    Takes the starts of ``sample_documents`` texts a language, chosen by a hash of the id,
-    so what reaches the driver is bounded. Rows with a null or empty text or a null
-    language teach nothing.
+    Takes a passage of ``sample_chars`` from ``sample_documents`` texts a language. A hash of the
+    id chooses the texts and where in the whole text the passage lies, so what reaches the driver is
+    bounded. Rows with a null or empty text or a null language teach nothing; repeated rows count
+    as often as they occur. An empty table gives no dictionary.
     """
+    later = F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("start")), later) + 1).cast("int")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = (
         labelled.where("lang is not null and length(text) > 0")
-        .select("lang", "doc_id", F.substring("text", 1, sample_chars).alias("text"))
+        .select("lang", "doc_id", F.substring("text", start, sample_chars).alias("text"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= sample_documents)
         .groupBy("lang")
@@ -97,7 +100,8 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], mar
     ``lang_pred`` is the language whose dictionary compresses the text best (the first by
     name among equals), ``score`` the share it saves over the next best, and ``rejected``
     says that this share is under ``margin``. Texts that are null or have no letter, and all
-    texts if there is no dictionary, get ``und``, 0 and true. No other column is looked at.
+    texts if there is no dictionary, get ``und``, 0 and true. No other column is looked at, and
+    an empty table gives no rows.
     """
     return add_columns(
         documents, _predict(dictionaries, margin), "lang_pred string, score double, rejected boolean"
