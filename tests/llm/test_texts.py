@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripmart.llm.language import fit_dictionaries, identify_languages
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import hilbert_key, pack_documents
@@ -196,3 +199,52 @@ def test_grades_follow_ratings(spark):
     assert Counter(round(r.expected_grade) == r.grade for r in test)[True] >= 0.9 * len(test)
     assert grade_documents(frame(spark, [None, ""]), model).count() == 2
     assert grade_documents(rated, fit_grades(rated.limit(0))).where("selected").count() == len(rows)
+
+
+def test_long_texts_with_many_matches(spark):
+    # Made-up secrets and numbers; ten times the text must not take a hundred times as long.
+    word = "é token=abcdef12 "
+    took = []
+    for n in (2_000, 2_000, 20_000):
+        start = time.perf_counter()
+        row = masked(frame(spark, [word * n])).collect()[0]
+        took.append(time.perf_counter() - start)
+        assert row.text == "é <assign> " * n and row.n_chars == len(row.text)
+    assert took[2] < 30 * took[1]
+    automaton, took = _automaton(), []
+    for n in (20_000, 200_000):
+        start = time.perf_counter()
+        assert personal_spans("7" * n, automaton) == []
+        took.append(time.perf_counter() - start)
+    assert took[1] < 30 * took[0]
+
+
+def test_account_numbers_in_groups():
+    # Made-up numbers: one of 34 characters in single groups, one that is too long, one of letters alone.
+    for number, valid in ((" ".join("1" * 34), True), (" ".join("1" * 35), False), ("abcdefgh", False)):
+        spans = [s for s in personal_spans(f"iban: {number} end", _automaton()) if s[1] == 5]
+        assert spans == ([(6, 5, 6 + len(number))] if valid else [])
+
+
+def test_numbers_are_no_letters(spark):
+    learned = {"de": b"der die das und", "en": b"the and of"}
+    rows = identify_languages(frame(spark, ["½", "² ①", "Ⅷ ٣ 12_3", "ª", "the"]), learned).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in rows] == [True, True, True, False, False]
+
+
+def test_dictionaries_use_all_parts_of_a_text(spark):
+    rows = [(i, "a" * 5000 + "b" * 5000, "xx") for i in range(60)]
+    learned = fit_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert 0.2 < learned["xx"].count(b"b") / len(learned["xx"]) < 0.8
+
+
+def test_pipeline_stages_keep_clashing_columns(spark):
+    names = ["score", "rejected", "lang_pred", "selected", "expected_grade", "top_chance", "rules", "found_id", "spans"]
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    documents = documents.select("*", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, documents, folder)
+        assert kept.columns == documents.columns, name
+        rows = kept.collect()
+        assert 0.3 * documents.count() < len(rows) and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names), name

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import re._constants as codes
 import re._parser as parser
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import Scratch, table
+from tripmart.llm.tables import Scratch, set_apart, table
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,9 @@ SERVICE_RULES = [
 ]
 RULES = BASE_RULES + SERVICE_RULES
 _MOST_STRINGS = 64
+SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
+#: Characters of the pieces that a text is cut into while it is masked.
+CUT = 1000
 
 Clause = frozenset[frozenset[str]]
 
@@ -136,6 +140,42 @@ def candidates(documents: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _listed(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Array of type ``kind`` of all that ``step(at, item)`` lists, which also moves ``at`` on from 0.
+
+    Adding to an array copies it. So blocks of about the square root of all items are listed
+    apart, and then joined.
+    """
+
+    def blocks(items: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(items))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(items), size)
+        return F.when(F.size(items) > 0, F.transform(starts, lambda at: F.slice(items, at, size))).otherwise(F.array())
+
+    def state(at: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), found.alias("found"))
+
+    def add(done: Column, item: Column) -> Column:
+        at, more = step(done["at"], item)
+        return state(at, F.concat(done["found"], more))
+
+    def add_block(done: Column, block: Column) -> Column:
+        return F.aggregate(
+            block,
+            state(done["at"], F.array().cast(kind)),
+            add,
+            lambda own: state(own["at"], F.concat(done["found"], F.array(own["found"]))),
+        )
+
+    start = state(F.lit(0), F.array().cast(f"array<{kind}>"))
+    return F.aggregate(_with(items, blocks), start, add_block, lambda done: F.flatten(done["found"]))
+
+
 def _spans(rule: Rule, order: int) -> Column:
     """Array of ``(start, order, end, kind)`` of a rule's matches, in code points."""
     pattern = F.lit(rule.pattern)
@@ -144,20 +184,18 @@ def _spans(rule: Rule, order: int) -> Column:
         F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
         F.regexp_extract_all("text", pattern, F.lit(rule.group)).alias("value"),
     )
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    none = F.array().cast(SPANS)
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["before"])
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["before"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        spans = F.when(F.length(part["value"]) >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return end, F.when(F.length(part["value"]) >= rule.least, F.array(span)).otherwise(none)
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
     wanted = F.col("text").rlike(rule.pattern)
     if trigram_query(rule.pattern):
         wanted = F.array_contains("rules", rule.kind) & wanted
-    return F.when(wanted, found).otherwise(none)
+    return F.when(wanted, _listed(parts, SPANS, step)).otherwise(none)
 
 
 def find_secrets(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
@@ -166,17 +204,17 @@ def find_secrets(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     Keeps all rows and columns and adds ``spans``, an array of ``(start, order, end, kind)``
     by start and then the order of ``rules``; ``end`` is exclusive and both count code
     points. Matches of one rule are leftmost and don't overlap; those of different rules may.
-    A null or empty text has no spans. Columns named ``rules`` or ``spans`` are replaced.
+    A null or empty text has no spans, repeated rows stay, and an empty table gives no rows. A
+    column named ``spans`` is replaced.
     """
-    indexed = documents.drop("rules", "spans")
+    indexed, columns = set_apart(documents.drop("spans"), "doc_id", "text")
     found = Scratch(documents.sparkSession, "secrets").save(
         candidates(documents.select("doc_id", "text"), rules).withColumnRenamed("doc_id", "found_id"), "candidates"
     )
     spans = F.array_sort(F.concat(*(_spans(rule, i) for i, rule in enumerate(rules))))
     return (
         indexed.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-        .withColumn("spans", spans)
-        .drop("found_id", "rules")
+        .select(*columns, spans.alias("spans"))
     )
 
 
@@ -185,25 +223,30 @@ def masked(documents: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced as one, under the first one's kind. Columns and rows stay.
     """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def step(acc: Column, span: Column) -> Column:
-        fresh = span["start"] >= acc["at"]
-        between = F.substring(F.col("text"), acc["at"] + 1, span["start"] - acc["at"])
-        return F.struct(
-            F.greatest(acc["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(acc["done"], between, F.lit("<"), span["kind"], F.lit(">"))).otherwise(acc["done"]).alias("done"),
-        )
 
-    def finish(acc: Column) -> Column:
-        return F.concat(acc["done"], F.substring(F.col("text"), acc["at"] + 1, F.length("text")))
+    def hide(cuts: Column) -> Column:
+        """The text without its spans; ``cuts`` are its pieces of ``CUT`` characters."""
+
+        def between(start: Column, end: Column) -> Column:
+            # Counting characters from the start of a long text for every span would take too long.
+            first = F.floor(start / CUT).cast("int")
+            around = F.array_join(F.slice(cuts, first + 1, F.floor(end / CUT).cast("int") - first + 1), "")
+            return F.substring(around, start - first * CUT + 1, end - start)
+
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            hidden = F.array(between(at, span["start"]), F.concat(F.lit("<"), span["kind"], F.lit(">")))
+            return F.greatest(at, span["end"]), F.when(span["start"] >= at, hidden).otherwise(F.array().cast("array<string>"))
+
+        end = F.array_max(F.transform("spans", lambda s: s["end"]))
+        return F.concat(F.array_join(_listed(F.col("spans"), "array<string>", step), ""), between(end, F.length("text")))
 
-    text = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(F.col("text"))
-    found = find_secrets(documents).withColumn("text", text)
+    cuts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CUT}}}"), F.lit(0))
+    texts, columns = set_apart(documents, "doc_id", "text", "n_chars")
+    found = find_secrets(texts).withColumn("text", F.when(F.size("spans") > 0, _with(cuts, hide)).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         found = found.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return found.select(*documents.columns)
+    return found.select(columns)
 
 
 def span_report(found: DataFrame, base: list[str]) -> DataFrame:

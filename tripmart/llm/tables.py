@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,15 @@ def if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids
 
 
+def set_apart(frame: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``frame`` with all columns but ``used`` renamed, so that added ones can't clash with them.
+
+    The second result selects the columns of ``frame`` again, under their own names.
+    """
+    names = [c if c in used else f"own_column_{i}" for i, c in enumerate(frame.columns)]
+    return frame.toDF(*names), [F.col(n).alias(c) for n, c in zip(names, frame.columns, strict=True)]
+
+
 class Scratch:
     """Parquet tables of one run under the shared checkpoint folder.
 
