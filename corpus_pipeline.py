@@ -16,19 +16,21 @@ from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality import fit_grades, grade_documents, rated_documents
 from tripmart.llm.secrets import masked
-from tripmart.llm.tables import Scratch, if_small, table
+from tripmart.llm.tables import Scratch, if_small, set_apart, table
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
     dictionaries = fit_dictionaries(docs.where(~held_out()))
-    return identify_languages(docs, dictionaries).where("not rejected").select(*docs.columns)
+    texts, columns = set_apart(docs, "text")
+    return identify_languages(texts, dictionaries).where("not rejected").select(columns)
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop poor and toxic documents, by a model of the rated ones."""
     model = fit_grades(rated_documents(docs, table(spark, sf_dir, "labels")))
-    return grade_documents(docs, model).where("selected").select(*docs.columns)
+    texts, columns = set_apart(docs, "text")
+    return grade_documents(texts, model).where("selected").select(columns)
 
 
 def duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
