@@ -6,8 +6,10 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
+from tripmart.functions.routes import EXACT_STOPS_TYPE, grid_cell
 from tripmart.plans import history, routes
 from tripmart.plans.curated import curated_trips
 from tripmart.plans.history_sql import TRIP_ROUTE_METRICS_COUNTS_SQL, history_sql
@@ -26,6 +28,14 @@ def test_route_counts_match_reference_sql(spark, odd_dir):
     assert_same(df, odd_dir, TRIP_ROUTE_METRICS_COUNTS_SQL)
 
 
+def test_cells_are_exact(spark):
+    written = ["0.28999999999999992", "0.29", "-0.29", "-1.0E-7", "0.3", "-0.28999999999999992"]
+    rows = spark.createDataFrame([(f'[{{"loc": [{w}, 1]}}]',) for w in written], "stops string")
+    loc = F.from_json("stops", EXACT_STOPS_TYPE)[0]["loc"]
+    got = rows.select(grid_cell(loc[0], 2).alias("hundredth"), grid_cell(loc[0], 1).alias("tenth")).collect()
+    assert [tuple(r) for r in got] == [(28, 2), (29, 2), (-29, -3), (-1, -1), (30, 3), (-29, -3)]
+
+
 def _haversine(a, b):
     r = 6371.0088
     p1, p2 = math.radians(a[0]), math.radians(b[0])

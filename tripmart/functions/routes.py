@@ -13,6 +13,15 @@ from pyspark.sql import types as T
 from tripmart.entities import STOP
 
 STOPS_TYPE = T.ArrayType(STOP)
+# Stops with coordinates as exact decimals, with room for all digits that a double is written with.
+EXACT_STOPS_TYPE = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("country", T.StringType()),
+            T.StructField("loc", T.ArrayType(T.DecimalType(38, 30))),
+        ]
+    )
+)
 
 # Mean Earth radius in kilometres used for great-circle lengths.
 EARTH_RADIUS_KM = 6371.0088
@@ -45,6 +54,11 @@ def lon_of(loc: Column) -> Column:
     return F.try_element_at(loc, F.lit(2))
 
 
+def grid_cell(degrees: Column, decimals: int) -> Column:
+    """Number of the grid cell, ``10 ** -decimals`` degrees wide, that holds exact decimal degrees."""
+    return (F.floor(degrees, F.lit(decimals)) * 10**decimals).cast("long")
+
+
 def valid_loc(loc: Column) -> Column:
     """True for ``[lat, lon]`` with two non-NULL values in range, and not ``[0, 0]``."""
     lat, lon = lat_of(loc), lon_of(loc)

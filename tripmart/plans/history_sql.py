@@ -130,6 +130,19 @@ STOP_HOTSPOTS_SQL = f"""WITH {CURATED_TRIPS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY stops DESC, cell_lat, cell_lon) AS INTEGER) AS rank,
   cell_lat, cell_lon, stops FROM g ORDER BY rank LIMIT 100"""
 
+SERVICE_LEVELS_SQL = f"""WITH {CURATED_TRIPS_CTE}
+, s AS (SELECT reason, created_at, start_at, route[1] AS s FROM curated)
+, c AS (SELECT CASE WHEN {_VALID} THEN CAST(floor(10 * CAST(CAST(s.loc[1] AS VARCHAR) AS DECIMAL(24,14)))
+    AS BIGINT) END AS cell_lat,
+  CASE WHEN {_VALID} THEN CAST(floor(10 * CAST(CAST(s.loc[2] AS VARCHAR) AS DECIMAL(24,14)))
+    AS BIGINT) END AS cell_lon,
+  CAST(hour(created_at) AS INTEGER) AS hour, reason,
+  CASE WHEN start_at >= created_at THEN (epoch_us(start_at) - epoch_us(created_at)) / 60e6 END AS wait FROM s)
+SELECT cell_lat, cell_lon, hour, count(*) AS requests,
+  count(*) FILTER (reason = 'drop_off') AS completed,
+  quantile_disc(wait, 0.5) AS wait_p50, quantile_disc(wait, 0.9) AS wait_p90
+FROM c GROUP BY ALL"""
+
 STOPS_JSON_EXTRACT_SQL = f"""WITH {CURATED_TRIPS_CTE}
 SELECT id, route[1].country AS first_country, route[1].loc[1] AS first_lat,
   route[1].loc[2] AS first_lon, route[-1].country AS last_country, route[-1].loc[1] AS last_lat,
@@ -156,5 +169,6 @@ def history_sql() -> dict[str, str]:
         "disabled_car_trips": DISABLED_CAR_TRIPS_SQL,
         "cross_border_trips": CROSS_BORDER_TRIPS_SQL,
         "stop_hotspots": STOP_HOTSPOTS_SQL,
+        "service_levels": SERVICE_LEVELS_SQL,
         "stops_json_extract": STOPS_JSON_EXTRACT_SQL,
     }

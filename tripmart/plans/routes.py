@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from tripmart.entities import STOP
 from tripmart.functions.routes import (
+    EXACT_STOPS_TYPE,
+    grid_cell,
     lat_of,
     lon_of,
     route_countries,
@@ -20,19 +22,10 @@ from tripmart.functions.routes import (
     stops_from_json,
     valid_loc,
 )
+from tripmart.functions.times import minutes_between
 from tripmart.operators import metrics
 from tripmart.plans.curated import curated_trips
 
-# Stops with coordinates read as exact decimals, as written in the JSON text.
-_EXACT_STOPS = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("country", T.StringType()),
-            T.StructField("loc", T.ArrayType(T.DecimalType(24, 14))),
-        ]
-    )
-)
-
 
 def trip_route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per curated trip with a route: stops, distinct countries and great-circle length."""
@@ -62,12 +55,12 @@ def stop_hotspots(spark: SparkSession, data_dir: str, top: int = 100) -> DataFra
     ever sees all cells.
     """
     done = metrics.completed(curated_trips(spark, data_dir)).where(F.col("stops").isNotNull())
-    stops = done.select(F.explode(F.from_json("stops", _EXACT_STOPS)).alias("s"))
+    stops = done.select(F.explode(F.from_json("stops", EXACT_STOPS_TYPE)).alias("s"))
     loc = F.col("s.loc")
     valid = stops.where(F.col("s").isNotNull() & valid_loc(loc))
     cells = valid.select(
-        F.floor(lat_of(loc) * 100).cast("long").alias("cell_lat"),
-        F.floor(lon_of(loc) * 100).cast("long").alias("cell_lon"),
+        grid_cell(lat_of(loc), 2).alias("cell_lat"),
+        grid_cell(lon_of(loc), 2).alias("cell_lon"),
     ).groupBy("cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias("stops"))
     best = cells.orderBy(F.col("stops").desc(), "cell_lat", "cell_lon").limit(top)
     w = Window.orderBy(F.col("stops").desc(), "cell_lat", "cell_lon")
@@ -76,6 +69,32 @@ def stop_hotspots(spark: SparkSession, data_dir: str, top: int = 100) -> DataFra
     )
 
 
+def service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well riders are served, by area of the pick-up (1/10 degree) and UTC hour of the request.
+
+    Counts requests and completed trips, and gives the exact median and 90th percentile of the
+    minutes until the ride began, which show where and when drivers are short. Requests without a
+    valid first stop or request time are kept under NULL. Waits are whole seconds, so the
+    counts per value that each task merges stay small even for the busiest area.
+    """
+    first = F.try_element_at(F.from_json("stops", EXACT_STOPS_TYPE), F.lit(1)).getField("loc")
+    requests = curated_trips(spark, data_dir).select("reason", "created_at", "start_at", first.alias("loc"))
+    valid, waited = valid_loc(F.col("loc")), F.col("start_at") >= F.col("created_at")
+    served = requests.select(
+        F.when(valid, grid_cell(lat_of(F.col("loc")), 1)).alias("cell_lat"),
+        F.when(valid, grid_cell(lon_of(F.col("loc")), 1)).alias("cell_lon"),
+        F.hour("created_at").alias("hour"),
+        (F.col("reason") == "drop_off").alias("completed"),
+        F.when(waited, minutes_between("created_at", "start_at")).alias("wait"),
+    )
+    return served.groupBy("cell_lat", "cell_lon", "hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("completed").alias("completed"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY wait)").alias("wait_p50"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY wait)").alias("wait_p90"),
+    )
+
+
 def stops_json_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick-up and final stop of each curated trip, read from its JSON route text."""
     trips = curated_trips(spark, data_dir)
