@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import binary_search
 from tripmart.llm.binary_search import nearest_codes
+from tripmart.llm.tables import Scratch
 from tripmart.llm.url_rules import RULES, judge_urls, noisy_urls
 from tripmart.llm.vector_search import COPIES, COPY_RATIO, _distances, _lift, fit_lists, fit_ratio, nearest_vectors
 
@@ -38,6 +39,22 @@ def test_nearest_codes_with_the_segments_of_huge_tables(spark, monkeypatch):
     assert sorted((r.query_id, r.vec_id, r.distance) for r in got) == [(i, i + 50, 4) for i in range(50)]
 
 
+def test_search_keeps_only_the_nearest_codes_found_so_far(spark, monkeypatch):
+    kept, save = [], Scratch.save
+
+    def counted(self, frame, name):
+        saved = save(self, frame, name)
+        if name.startswith("hits"):
+            kept.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    codes = [int(c) for c in np.random.default_rng(6).integers(-(1 << 63), (1 << 63) - 1, 2000)]
+    table = spark.createDataFrame(list(enumerate(codes)), "vec_id long, code long")
+    assert nearest_codes(table, table.where("vec_id < 10"), 3).count() == 30
+    assert 10 <= max(kept) <= 10 * 4
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1500, 16)).astype(np.float32) * rng.uniform(0.5, 2, (1500, 1)).astype(np.float32)

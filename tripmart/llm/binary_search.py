@@ -10,6 +10,7 @@ k-th nearest found code is that close, so its answer is exact, ties included.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tripmart.llm.tables import Scratch, table
 
 CODE_BITS = 64
 NEAREST = 10
+#: Codes that share a segment value. Longer segments would need far more values looked up.
+SHARED_VALUE = 64
 
 
 def sign_codes(embeddings: DataFrame) -> DataFrame:
@@ -64,32 +67,53 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEAREST) -> Dat
         "members",
     )
     asked = scratch.save(queries.where("vec_id is not null").select("code").where("code is not null").distinct(), "asked")
-    segments = segment_count(members.count())
+    segments = segment_count(members.count() // SHARED_VALUE)
     cuts = [round(i * CODE_BITS / segments) for i in range(segments + 1)]
     parts = [(i, a, b - a) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
 
     def by_segment(frame: DataFrame) -> DataFrame:
         values = F.array(*(F.struct(F.lit(i).alias("segment"), F.lit(w).alias("width"), _segment(F.col("code"), a, w).alias("value")) for i, a, w in parts))
-        return frame.select("code", F.inline(values))
+        return frame.select("*", F.inline(values))
 
-    index = scratch.save(by_segment(members.select("code")).drop("width").withColumnRenamed("code", "found"), "index")
+    facts = members.select("code", F.col("ids")[0].alias("first_id"), F.size("ids").alias("rows"))
+    index = scratch.save(by_segment(facts).drop("width").withColumnRenamed("code", "found"), "index")
+    apart = F.col("code").bitwiseXOR(F.col("found"))
     # The bits in which looked-up values differ, by the width of a segment, and the first bit above them.
     masks = spark.createDataFrame([(w, 0, 0) for w in sorted({w for *_, w in parts})], "width int, mask long, above int")
-    left, hits, radius = asked, None, 0
+    # ``reach`` is the distance within which a query has found enough rows so far.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    left, hits, radius = asked.withColumn("reach", F.lit(CODE_BITS)), None, 0
     while True:
-        probes = by_segment(left).join(masks, "width").select("code", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
-        fresh = probes.join(index, ["segment", "value"]).select("code", "found").distinct().withColumn(
-            "distance", F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
+        # A few codes have very many values to look up, so they are spread over all tasks.
+        probes = by_segment(left.repartition(tasks, "code")).join(F.broadcast(masks), "width").select(
+            "code", "reach", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")
+        )
+        # A code is taken once: in the first of the segments that differ least.
+        once = reduce(Column.__and__, (
+            (F.col("segment") == i) | (F.bit_count(_segment(apart, a, w)) >= radius + F.when(F.col("segment") > i, 1).otherwise(0))
+            for i, a, w in parts
+        ))
+        fresh = (
+            probes.join(index, ["segment", "value"]).where((F.bit_count(apart) <= F.col("reach")) & once)
+            .select("code", "found", F.bit_count(apart).alias("distance"), "first_id", "rows")
+        )
+        # Each code has a row, so no more than k + 1 codes can hold the nearest rows.
+        near = Window.partitionBy("code").orderBy("distance", "first_id")
+        hits = fresh if hits is None else hits.unionByName(fresh)
+        hits = scratch.save(
+            hits.withColumn("place", F.row_number().over(near)).where(F.col("place") <= k + 1).drop("place"), f"hits{radius}"
         )
-        # Distances that a later radius can still beat are kept with the others.
-        hits = fresh if hits is None else hits.unionByName(fresh).distinct()
-        near = Window.partitionBy("code").orderBy("distance", "found")
-        ranked = hits.join(members.select(F.col("code").alias("found"), F.size("ids").alias("rows")), "found")
-        enough = ranked.withColumn("rows", F.sum("rows").over(near)).where(F.col("rows") > k)
-        hits = scratch.save(hits, f"hits{radius}")
         proven = segments * (radius + 1) - 1
-        reach = enough.groupBy("code").agg(F.min("distance").alias("reach")).where(F.col("reach") <= proven)
-        left = scratch.save(left.join(reach, "code", "left_anti"), f"left{radius}")
+        reach = (
+            hits.withColumn("rows", F.sum("rows").over(near)).where(F.col("rows") > k)
+            .groupBy("code").agg(F.min("distance").alias("reach"))
+        )
+        left = scratch.save(
+            left.select("code").join(reach, "code", "left")
+            .select("code", F.coalesce("reach", F.lit(CODE_BITS)).alias("reach")).where(F.col("reach") > proven),
+            f"left{radius}",
+        )
+        scratch.drop(f"hits{radius - 1}", f"left{radius - 1}")
         radius += 1
         if radius > max(w for *_, w in parts) or left.isEmpty():
             break
@@ -103,7 +127,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEAREST) -> Dat
 
     pairs = (
         queries.select(F.col("vec_id").alias("query_id"), "code")
-        .join(hits, "code")
+        .join(hits.select("code", "found", "distance"), "code")
         .join(members.withColumnRenamed("code", "found"), "found")
         .select("query_id", "distance", F.explode("ids").alias("vec_id"))
         .where("query_id != vec_id")
