@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.llm import binary_search
 from tripmart.llm.binary_search import nearest_codes
 from tripmart.llm.tables import Scratch
-from tripmart.llm.url_rules import RULES, judge_urls, noisy_urls
+from tripmart.llm.url_rules import RULES, judge_urls, listed, noisy_urls
 from tripmart.llm.vector_search import COPIES, COPY_RATIO, _distances, _lift, fit_lists, fit_ratio, nearest_vectors
 
 
@@ -135,3 +135,11 @@ def test_noisy_titles_are_read_as_html(spark):
     rows = [(f"http://b.net/{i}", t and f"<head><title>{t}</title></head>") for i, t in enumerate(titles)]
     found = noisy_urls(spark.createDataFrame(rows, "url string, html string")).collect()
     assert sorted(r.url for r in found) == [f"b.net/{i}" for i in range(5)]
+
+
+def test_large_tables_of_urls_are_not_broadcast(spark, tmp_path):
+    # One repeated key makes a tiny file, as compressed URLs do.
+    spark.range(50_000).selectExpr("'a' key").write.parquet(f"{tmp_path}/probes")
+    entries = spark.range(200_000).selectExpr("cast(id as string) key")
+    plan = listed(spark.read.parquet(f"{tmp_path}/probes"), entries)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"HashJoin \[block#\d+L\], \[block#\d+L\], Inner, (\w+)", plan) == ["BuildRight"]

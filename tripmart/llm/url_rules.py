@@ -19,6 +19,8 @@ from tripmart.llm.tables import Scratch, table
 #: A block is four 64-bit words; each entry sets one bit in every word.
 BLOCK_WORDS = 4
 ENTRIES_PER_BLOCK = 16
+#: Blocks, about 16 MB, up to which a filter is sent to every task.
+SMALL_BLOCKS = 400_000
 
 #: Registrable suffixes and sites with a path prefix, and what happens to their URLs.
 RULES = [
@@ -65,12 +67,13 @@ def blocked_filter(keys: DataFrame, blocks: int) -> DataFrame:
 def listed(probes: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows of ``probes(key, ...)`` whose key is in ``entries(key, ...)``, with its columns.
 
-    ``entries`` has distinct keys. The filter is joined by block, so Spark broadcasts it only
-    if its measured size allows.
+    ``entries`` has distinct keys. The filter is broadcast only if it has few blocks. The probes
+    never are: their compressed files may be small enough for Spark to try it with all of them.
     """
     blocks = max(1, -(-entries.count() // ENTRIES_PER_BLOCK))
     block, words = _bits(F.col("key"), blocks)
-    passed = probes.withColumn("block", block).join(blocked_filter(entries, blocks), "block")
+    how = "broadcast" if blocks <= SMALL_BLOCKS else "merge"
+    passed = probes.withColumn("block", block).join(blocked_filter(entries, blocks).hint(how), "block")
     for i, word in enumerate(words):
         passed = passed.where(F.col(f"word{i}").bitwiseAND(word) == word)
     return passed.select(*probes.columns).join(entries, "key")
