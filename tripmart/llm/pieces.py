@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -24,6 +24,8 @@ from tripmart.llm.word_arrays import SpanIds, mix, sign_edges, span_hashes, text
 
 DROPOUT = 0.1
 SPACE = "▁"
+#: Spans whose skipped merges are drawn at once.
+SPANS_AT_ONCE = 10_000
 
 
 class Pieces:
@@ -86,26 +88,30 @@ class Varied:
     """Segmentations with skipped merges, kept for the short spans that come again.
 
     A result depends on the span and on the skipped turns among those that it takes, so the
-    same ids are found as by segmenting anew.
+    same ids are found as by segmenting anew. Each is kept as two short byte strings, which
+    take a fraction of the memory of lists.
     """
 
-    def __init__(self, pieces: Pieces, most: int = 600_000, longest: int = 24):
+    def __init__(self, pieces: Pieces, most: int = 300_000, longest: int = 24):
         self.pieces, self.most, self.longest, self.known = pieces, most, longest, {}
 
-    def ids(self, span: bytes, skips: bytes) -> list[int]:
+    def ids(self, span: bytes, skips: bytes) -> Sequence[int]:
         if len(span) > self.longest:
             return self.pieces.segment(span.decode(), skips)[1]
+        key = span + b"\xff"  # no part of any text
         at = skips.find(1)
         while at >= 0:
             follow = skips.find(1, at + 1)
-            found = self.known.get((span, skips[: at + 1]))
-            if found and (follow < 0 or found[0] <= follow):
-                return found[1]
+            found = self.known.get(key + skips[: at + 1])
+            if found:
+                turns, *ids = memoryview(found).cast("I")
+                if follow < 0 or turns <= follow:
+                    return ids
             at = follow
         turns, ids = self.pieces.segment(span.decode(), skips)
         if len(self.known) >= self.most:
             self.known.clear()
-        self.known[span, skips[: skips.rfind(1, 0, turns) + 1]] = turns, ids
+        self.known[key + skips[: skips.rfind(1, 0, turns) + 1]] = array("I", [turns, *ids]).tobytes()
         return ids
 
 
@@ -147,13 +153,15 @@ def _varied(
     merges, first, sizes = found[first].astype(np.int64), first + 1, sizes - 1
     skips, at = _skips(keys, merges, dropout)
     anew = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(skips)])[at]))
-    starts, ends = starts[anew], ends[anew]
-    # A span of n characters has n - 1 merges at first, and each merge adds two at most.
-    skips, at = _skips(keys[anew], 3 * (ends - starts), dropout)
-    text, skips, ids, bounds = data.tobytes(), skips.tobytes(), array("I"), [0]
-    for start, end, a, b in zip(starts.tolist(), ends.tolist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
-        ids.extend(varied.ids(text[start:end], skips[a:b]))
-        bounds.append(len(ids))
+    text, ids, bounds = data.tobytes(), array("I"), [0]
+    for i in range(0, len(anew), SPANS_AT_ONCE):
+        some = anew[i : i + SPANS_AT_ONCE]
+        # A span of n characters has n - 1 merges at first, and each merge adds two at most.
+        skips, at = _skips(keys[some], 3 * (ends[some] - starts[some]), dropout)
+        skips, at = skips.tobytes(), at.tolist()
+        for start, end, a, b in zip(starts[some].tolist(), ends[some].tolist(), at, at[1:], strict=False):
+            ids.extend(varied.ids(text[start:end], skips[a:b]))
+            bounds.append(len(ids))
     first[anew], sizes[anew] = len(found) + np.array(bounds[:-1]), np.diff(bounds)
     ends = np.cumsum(sizes)
     take = np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)

@@ -132,12 +132,12 @@ class SpanIds:
             self.ends.append(len(self.ids))
         self.hashes = np.insert(self.hashes, place[fresh], distinct[fresh])
         self.at = np.insert(self.at, place[fresh], at[fresh])
-        bounds = np.array(self.ends, np.int64)
+        bounds = np.asarray(self.ends)
         first, sizes = bounds[at], bounds[at + 1] - bounds[at]
         sizes, first = sizes[back], first[back]
         ends = np.cumsum(sizes)
         take = np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        return np.array(self.ids, np.uint32)[take], sizes
+        return np.asarray(self.ids)[take], sizes
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
