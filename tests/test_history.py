@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
                 ordered=name == "stop_hotspots")
 
 
+def test_status_paths_move_only_the_columns_they_need(spark, small_dir):
+    plan = history.trip_status_history(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "reason#" in plan and not re.search(r"\b(stops|price|driver)#", plan)
+
+
 def test_route_counts_match_reference_sql(spark, odd_dir):
     df = routes.trip_route_metrics(spark, odd_dir).select("id", "n_stops", "countries")
     assert_same(df, odd_dir, TRIP_ROUTE_METRICS_COUNTS_SQL)
