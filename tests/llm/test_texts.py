@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from random import Random
@@ -21,7 +22,7 @@ from tripmart.llm.language import fit_dictionaries, identify_languages
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.packing import hilbert_key, pack_documents
 from tripmart.llm.personal_data import _automaton, luhn, personal_spans
-from tripmart.llm.pieces import decode_ids, encode_texts
+from tripmart.llm.pieces import Pieces, Varied, decode_ids, encode_texts
 from tripmart.llm.quality import fit_grades, grade_documents
 from tripmart.llm.secrets import RULES, find_secrets, masked, trigram_query
 
@@ -159,6 +160,19 @@ def test_pieces_round_trip(spark, texts):
     assert {r.doc_id: r.ids for r in varied} != {r.doc_id: r.ids for r in exact}
 
 
+def test_kept_segmentations_take_little_memory():
+    varied = Varied(Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    rng = Random(9)
+    spans = [" " + "".join(rng.choices("etaoinshrdlu", k=9)) for _ in range(5000)]
+    tracemalloc.start()
+    for span in spans:
+        varied.ids(span.encode(), b"\1" + bytes(26))
+    size, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(varied.known) > 4900 and size < 350 * len(varied.known)
+    assert all(list(varied.ids(s.encode(), b"\1")) == varied.pieces.segment(s, b"\1")[1] for s in spans[:50])
+
+
 def test_pieces_vary_at_every_place(spark):
     from sentencepiece import SentencePieceProcessor
 
