@@ -15,6 +15,7 @@ from tripmart.entities import ENTITIES
 from tripmart.plans import warehouse
 from tripmart.plans.warehouse_sql import LOAD_COMPLETENESS_SQL, warehouse_sql
 from tripmart.session import scratch_path
+from tripmart.sinks import loads
 from tripmart.sinks.store import Store
 
 FAST = ["curated_upsert", "ingest_newer_wins", "curated_change_set", "stats_job",
@@ -194,6 +195,19 @@ def test_vacuum_spares_files_of_earlier_processes(spark, scratch_dir, monkeypatc
     assert [r.id for r in table.read().collect()] == ["y"] and "'x'" in _stored_text(scratch_dir)
 
 
+def test_erasing_leaves_raw_rows_in_their_loads(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(loads, "MANY_LOADS", 0)
+    store = Store(spark, scratch_dir)
+    jobs.ingest(spark, jobs.FeedSource(spark, small_dir, lines=False), store, entities=["trips"], max_loads=3)
+    raw = jobs.raw_table(store, "trips")
+    user = raw.read().where("user is not null").first().user
+    kept = raw.read().where(F.col("user").isNull() | (F.col("user") != user)).count()
+    moved = []
+    monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", lambda frame, *_: moved.append(1) or frame)
+    jobs.erase_user(store, user)
+    assert raw.read().count() == kept and not moved
+
+
 def test_erased_user_leaves_the_disk(spark, small_dir, scratch_dir):
     """The store is opened again; the user had a retired load too."""
     source = jobs.FeedSource(spark, small_dir, lines=False)
