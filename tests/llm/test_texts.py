@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tripmart.llm.language import fit_dictionaries, identify_languages
-from tripmart.llm.near_duplicates import near_duplicates
+from tripmart.llm.near_duplicates import _meeting_points, near_duplicates
 from tripmart.llm.packing import hilbert_key, pack_documents
 from tripmart.llm.personal_data import _automaton, luhn, personal_spans
 from tripmart.llm.pieces import Pieces, Varied, decode_ids, encode_texts
@@ -68,6 +68,18 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_dissimilar_documents_of_a_large_group_do_not_meet(spark):
+    """All share 10 shingles that their centre lacks, but only two share the 19 that it takes."""
+    common, rows = list(range(10)), []
+    for i in range(1, 301):
+        own = range(100, 120) if i <= 2 else range(1000 * i, 1000 * i + 20)
+        rows.append((0, 100, i, i, True, 100, 70, [*common, *own]))
+    schema = "centre long, smallest long, doc_id long, label long, away boolean, n long, inside long, beyond array<long>"
+    met = _meeting_points(spark.createDataFrame(rows, schema), 80).select("code", "x.doc_id").collect()
+    assert {r.doc_id for r in met if r.code >= 100} == {1, 2}
+    assert not [r for r in met if r.doc_id > 2]
+
+
 def test_packed_pieces_hold_every_token_once(spark, texts):
     from tokenizers import Tokenizer
 

@@ -14,7 +14,7 @@ one. A shingle that no other candidate has can't be shared, which bounds a docum
 similarity to any other. Each bucket first links its members to the one that shares most, its
 centre. Two members that this leaves in different components have at most as much in common
 with each other as with the centre, but for shingles that the centre lacks. So only those that
-share enough of these, or need none, are compared.
+can share enough of these, or need none, are compared.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.tables import Scratch, if_small, table, text_slices
@@ -153,6 +153,38 @@ def _buckets(signatures: DataFrame) -> DataFrame:
     return signatures.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
 
 
+def _enough(shared: Column, percent: int) -> Column:
+    """Whether a document with ``n`` shingles that shares so many can be similar to any of its group.
+
+    No partner is smaller than the group's ``smallest`` or than a similar set can be.
+    """
+    least = F.greatest(F.col("smallest"), F.ceil(F.col("n") * percent / 100))
+    return 100 * shared >= percent * (F.col("n") + least - shared)
+
+
+def _meeting_points(parted: DataFrame, percent: int) -> DataFrame:
+    """The shingles ``code`` at which documents ``x`` of one centre are compared with each other.
+
+    Each document's shingles that the centre lacks are put in order, those that most others hold
+    last. Two documents share at most as many as either has ``left`` from their first common one
+    on, that one included. So a document is left out where too few are left.
+    """
+    facts = ["doc_id", "label", "away", "n", "inside"]
+    held = parted.select("centre", "smallest", *facts, F.explode("beyond").alias("code"))
+    spread = (
+        held.groupBy("centre", "code")
+        .agg(F.count("*").alias("holders"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low < high").select("centre", "code", "holders")
+    )
+    common_last = Window.partitionBy("centre", "doc_id").orderBy(F.desc("holders"), F.desc("code"))
+    return (
+        held.join(spread, ["centre", "code"])
+        .withColumn("left", F.row_number().over(common_last))
+        .where(_enough(F.col("inside") + F.col("left"), percent))
+        .select("centre", "code", F.struct(*facts, "left").alias("x"))
+    )
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT
 ) -> DataFrame:
@@ -227,15 +259,12 @@ def near_duplicates(
     member = shared.select("bucket", "doc_id").join(
         facts.select("doc_id", F.col("s.n_shingles").alias("n"), F.col("s.common").alias("common")), "doc_id"
     )
-    # No partner is smaller than the smallest of the bucket or than a similar set can be.
-    least = F.greatest(F.col("smallest"), F.ceil(F.col("n") * similar_percent / 100))
-    can_link = 100 * F.col("common") >= similar_percent * (F.col("n") + least - F.col("common"))
     centres = member.groupBy("bucket").agg(
         F.max(F.struct((F.col("common") / F.col("n")).alias("share"), (-F.col("doc_id")).alias("id"))).alias("centre"),
         F.min("n").alias("smallest"),
     )
     member = scratch.save(
-        member.join(centres, "bucket").where(can_link).select("bucket", "doc_id", "n", "common", (-F.col("centre.id")).alias("centre")),
+        member.join(centres, "bucket").where(_enough(F.col("common"), similar_percent)).select("bucket", "doc_id", "n", "common", (-F.col("centre.id")).alias("centre")),
         "members",
     )
     stars = member.where("doc_id != centre").select(
@@ -267,21 +296,21 @@ def near_duplicates(
         most = F.least(f"{x}.inside", f"{y}.inside") + shared
         return 100 * most >= similar_percent * (F.col(f"{x}.n") + F.col(f"{y}.n") - most)
 
+    parted = parted.join(parted.groupBy("centre").agg(F.min("n").alias("smallest")), "centre")
+
     # Of two documents in different components, one at least isn't in the centre's.
     facts_of = F.struct("doc_id", "label", "away", "n", "inside")
-    one, other = parted.where("away").withColumn("x", facts_of), parted.withColumn("y", facts_of)
     apart = (F.col("x.label") != F.col("y.label")) & (~F.col("y.away") | (F.col("x.doc_id") < F.col("y.doc_id")))
-    smallest = F.ceil(F.col("n") * similar_percent / 100)
-    alone = one.where(100 * F.col("inside") >= similar_percent * (F.col("n") + smallest - F.col("inside")))
-    needless = alone.select("centre", "x").join(other.select("centre", "y"), "centre").where(apart & similar("x", "y", F.lit(0)))
-    by_code = [side.select("centre", name, F.explode("beyond").alias("code")) for side, name in ((one, "x"), (other, "y"))]
+    alone = parted.where(F.col("away") & _enough(F.col("inside"), similar_percent)).select("centre", facts_of.alias("x"))
+    needless = alone.join(parted.select("centre", facts_of.alias("y")), "centre").where(apart & similar("x", "y", F.lit(0)))
+
+    codes = scratch.save(_meeting_points(parted, similar_percent), "codes")
     sharing = (
-        by_code[0].join(by_code[1], ["centre", "code"]).where(apart)
-        .groupBy("centre", "x", "y").agg(F.count("*").alias("shared")).where(similar("x", "y", F.col("shared")))
-    )
-    rest = needless.select("x", "y").union(sharing.select("x", "y")).select(
-        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")
+        codes.where("x.away").join(codes.withColumnRenamed("x", "y"), ["centre", "code"])
+        .where(apart & similar("x", "y", F.least("x.left", "y.left")))
     )
+    ends = [F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")]
+    rest = needless.select(*ends).union(sharing.select(*ends))
     second = links(rest.distinct(), "cross-links")
     component = connected_components(first.union(second))
 
@@ -295,7 +324,7 @@ def near_duplicates(
     answer = scratch.save(answer, "answer")
     scratch.drop(
         "sketches", "classes", "buckets", "candidates", "sets", "facts", "members", "labelled", "parted",
-        "star-links", "cross-links",
+        "codes", "star-links", "cross-links",
     )
     return answer
 
