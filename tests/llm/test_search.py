@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -93,6 +94,18 @@ def test_queries_read_few_lists_and_find_most():
     assert np.mean([len(r) for r in read]) < 0.5 * 64
 
 
+def test_fitting_how_far_queries_look_takes_little_memory():
+    x = np.random.default_rng(9).normal(size=(14_000, 64)).astype(np.float32)
+    largest = float(np.linalg.norm(x, axis=1).max())
+    lists = fit_lists(_lift(x[:4000], largest, True), 256)
+    tracemalloc.start()
+    try:
+        assert fit_ratio(lists, x[4000:], largest, 5) > 1
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_equal_products_go_to_the_smaller_id(spark):
     rng = np.random.default_rng(6)
     x = np.array([[n >> b & 1 for b in range(9)] for n in rng.permutation(np.arange(1, 301))], np.float32)

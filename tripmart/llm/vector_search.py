@@ -38,6 +38,8 @@ TRIAL_VECTORS = 10_000
 TRIAL_QUERIES = 500
 #: Centroids that a walk keeps at first.
 FIRST_BEAM = 12
+#: Vectors that walk the graph at once.
+WALKERS = 512
 BLOCK_ROWS = 4096
 
 
@@ -79,14 +81,16 @@ class Lists:
 
         Nearest first, and only the first ``most`` if given.
         """
-        found, rows, beam = [None] * len(vectors), np.arange(len(vectors)), FIRST_BEAM
-        while len(rows):
-            near, distance = self.walk(vectors[rows], beam)
-            chosen = distance <= distance[:, :1] * ratio + 1e-6
-            done = ~chosen[:, -1] | (beam >= (most or len(self.centroids)))
-            for i in np.flatnonzero(done):
-                found[rows[i]] = near[i, chosen[i]][:most]
-            rows, beam = rows[~done], 2 * beam
+        found = [None] * len(vectors)
+        for at in range(0, len(vectors), WALKERS):
+            rows, beam = np.arange(at, min(at + WALKERS, len(vectors))), FIRST_BEAM
+            while len(rows):
+                near, distance = self.walk(vectors[rows], beam)
+                chosen = distance <= distance[:, :1] * ratio + 1e-6
+                done = ~chosen[:, -1] | (beam >= (most or len(self.centroids)))
+                for i in np.flatnonzero(done):
+                    found[rows[i]] = near[i, chosen[i]][:most]
+                rows, beam = rows[~done], 2 * beam
         return found
 
 
@@ -123,9 +127,9 @@ def fit_ratio(lists: Lists, trial: np.ndarray, largest: float, near: int) -> flo
     if near < 1 or len(lists.centroids) == 1:
         return 1.0
     asked = trial[:TRIAL_QUERIES]
-    product = asked.astype(np.float64) @ trial.T
-    np.fill_diagonal(product, -np.inf)
-    wanted = np.argpartition(-product, near - 1, axis=1)[:, :near]
+    away_from = -(asked.astype(np.float64) @ trial.T)
+    np.fill_diagonal(away_from, np.inf)
+    wanted = np.stack([np.argpartition(row, near - 1)[:near] for row in away_from])
     away = _distances(_lift(asked, largest, False), lists.centroids)
     away /= np.maximum(away.min(1), 1e-6)[:, None]
     stored = lists.within(_lift(trial, largest, True), COPY_RATIO, COPIES)
@@ -156,8 +160,8 @@ def _route(lists: Lists, largest: float, ratio: float, copies: int | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, WALKERS):
+                part = batch.slice(at, WALKERS)
                 x = _lift(_matrix(part.column("embedding")), largest, copies is not None)
                 near = lists.within(x, ratio, copies)
                 yield pa.RecordBatch.from_arrays(
