@@ -22,7 +22,7 @@ from tripmart.llm.language import fit_dictionaries, identify_languages
 from tripmart.llm.near_duplicates import _meeting_points, near_duplicates
 from tripmart.llm.packing import hilbert_key, pack_documents
 from tripmart.llm.personal_data import _automaton, luhn, personal_spans
-from tripmart.llm.pieces import Pieces, Varied, decode_ids, encode_texts
+from tripmart.llm.pieces import Pieces, Together, Varied, _skips, decode_ids, encode_texts
 from tripmart.llm.quality import fit_grades, grade_documents
 from tripmart.llm.secrets import RULES, find_secrets, masked, trigram_query
 
@@ -185,6 +185,31 @@ def test_kept_segmentations_take_little_memory():
     assert all(list(varied.ids(s.encode(), b"\1")) == varied.pieces.segment(s, b"\1")[1] for s in spans[:50])
 
 
+def test_spans_segmented_together_are_as_if_alone():
+    pieces = Pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    together, rng, calls = Together(pieces), Random(3), 0
+    letters = ["e", "t", "a", "in", "ing", "er", "é", "ß", "▁", " ", "日", "𝄞", "\0", "\n", "9", "."]
+    spans = ["".join(rng.choices(letters, k=rng.choice([1, 3, 8, 14, 60]))) for _ in range(3000)]
+    data, ends = np.frombuffer("".join(spans).encode(), np.uint8), np.cumsum([len(s.encode()) for s in spans])
+    starts = np.concatenate([[0], ends[:-1]])
+    keys = np.array([rng.getrandbits(64) for _ in spans], np.uint64)
+    alone, segment = [pieces.segment(s) for s in spans], pieces.segment
+    skips = [_skips(keys[i : i + 1], np.array([3 * len(s.encode())]), 0.3)[0].tobytes() for i, s in enumerate(spans)]
+    varied = [segment(s, k)[1] for s, k in zip(spans, skips, strict=True)]
+
+    def counted(*given):
+        nonlocal calls
+        calls += 1
+        return segment(*given)
+
+    pieces.segment = counted
+    ids, sizes = together.segment(data, starts, ends)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(sizes)[:-1])] == [[turns, *found] for turns, found in alone]
+    ids, sizes = together.segment(data, starts, ends, keys, 0.3)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(sizes)[:-1])] == varied != [found for _, found in alone]
+    assert calls <= 2 * sum(len(s.encode()) > 48 for s in spans)
+
+
 def test_pieces_vary_at_every_place(spark):
     from sentencepiece import SentencePieceProcessor
 

@@ -4,6 +4,9 @@ An agenda holds the merges that are possible in a span of text, best score first
 merge is skipped when its turn comes is decided by a hash of the document's id, the span's place
 in the text and the turn. So a word is segmented anew wherever it stands, while a rerun
 gives the same ids. Any segmentation decodes to the text.
+
+Short spans, nearly all of them, take their turns together in arrays (``Together``); long ones
+have an agenda each (``Pieces.segment``). Both give the same ids.
 """
 
 from __future__ import annotations
@@ -20,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.tables import table, text_slices
-from tripmart.llm.word_arrays import SpanIds, mix, sign_edges, span_hashes, text_bytes
+from tripmart.llm.word_arrays import SpanIds, mix, sign_edges, span_hashes, stretches, text_bytes
 
 DROPOUT = 0.1
 SPACE = "▁"
-#: Spans whose skipped merges are drawn at once.
+#: Short spans that take their turns together.
 SPANS_AT_ONCE = 10_000
+#: Bytes of the longest span that counts as short.
+SHORT = 48
 
 
 class Pieces:
@@ -84,15 +89,127 @@ class Pieces:
         return parts.count("") + skipped, ids
 
 
+class Together:
+    """Segments many spans at once, with the result of ``Pieces.segment``.
+
+    Each row of an array holds the parts of one short span. In every turn, each row makes or skips its
+    best merge. A part is a number: its piece's id, or a number past all ids for a letter that is no piece.
+    """
+
+    def __init__(self, pieces: Pieces):
+        self.pieces, self.varied, self.size = pieces, Varied(pieces), len(pieces.plain)
+        letters = sorted({c for piece in pieces.ids for c in piece} - set(pieces.ids))
+        parts = pieces.ids | {c: self.size + 1 + i for i, c in enumerate(letters)}
+        self.letters = np.full(0x110000, self.size, np.int32)
+        for part, number in parts.items():
+            if len(part) == 1:
+                self.letters[ord(part)] = number
+        self.letters[[ord(" "), ord(SPACE)]] = self.letters[[ord(SPACE), 0]]
+        self.bytes = np.zeros(256, np.int32)
+        self.bytes[list(pieces.bytes)] = list(pieces.bytes.values())
+        merges = sorted(
+            (parts[piece[:i]] << 32 | parts[piece[i:]], number)
+            for piece, number in pieces.ids.items()
+            for i in range(1, len(piece))
+            if piece[:i] in parts and piece[i:] in parts
+        )
+        self.pairs, self.merged = np.array([*merges, (1 << 62, 0)], np.int64).T.copy()
+        # Equal scores share a rank; the last rank means that there is no merge.
+        scores = np.full(self.size, np.inf)
+        scores[list(pieces.ids.values())] = [pieces.scores[p] for p in pieces.ids]
+        ranks = np.unique(scores, return_inverse=True)[1]
+        self.none = self.size
+        self.ranks = ranks[self.merged].astype(np.int32)
+
+    def _merge(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks and ids of what the parts would become together."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.ranks[at], self.none), self.merged[at]
+
+    def segment(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray | None = None, dropout: float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All ids and the number of each span's ids.
+
+        With ``keys``, merges are skipped at random. Without, a span's ids follow the number of its turns.
+        """
+        order = np.argsort(ends - starts, kind="stable")
+        short = np.searchsorted(ends[order] - starts[order], SHORT, "right")
+        sizes, ids = np.zeros(len(starts), np.int64), [np.zeros(0, np.uint32)]
+        for at in range(0, short, SPANS_AT_ONCE):
+            some = order[at : min(at + SPANS_AT_ONCE, short)]
+            found, sizes[some] = self._segment(data, starts[some], ends[some], None if keys is None else keys[some], dropout)
+            ids.append(found.astype(np.uint32))
+        for i in order[short:].tolist():
+            span = data[starts[i] : ends[i]].tobytes()
+            if keys is None:
+                turns, found = self.pieces.segment(span.decode())
+                found = [turns, *found]
+            else:
+                # A span of n characters has n - 1 merges at first, and each merge adds two at most.
+                skips, _ = _skips(keys[i : i + 1], np.array([3 * len(span)]), dropout)
+                found = self.varied.ids(span, skips.tobytes())
+            sizes[i] = len(found)
+            ids.append(np.array(found, np.uint32))
+        first = np.empty_like(sizes)
+        first[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.concatenate(ids)[stretches(first, sizes)], sizes
+
+    def _segment(self, data, starts, ends, keys, dropout):
+        text = data[stretches(starts, ends - starts)]
+        head = np.flatnonzero((text & 0xC0) != 0x80)
+        widths = np.diff(np.append(head, len(text)))
+        bounds = np.searchsorted(head, np.concatenate([[0], np.cumsum(ends - starts)]))
+        n = np.diff(bounds)
+        # The first and last columns hold no letters, so every part has neighbours.
+        row, column = np.repeat(np.arange(len(n)), n), stretches(np.ones_like(n), n)
+        parts = np.full((len(n), n.max() + 2), self.size, np.int32)
+        parts[row, column] = self.letters[np.frombuffer(text.tobytes().decode().encode("utf-32-le"), np.uint32)]
+        ranks, merged = np.full(parts.shape, self.none, np.int32), np.zeros(parts.shape, np.int32)
+        ranks[:, :-1], merged[:, :-1] = self._merge(parts[:, :-1], parts[:, 1:])
+        after = np.tile(np.arange(1, parts.shape[1] + 1, dtype=np.int16), (len(n), 1))
+        before = after - 2
+        turns, turn, rows = np.zeros(len(n), np.int64), 0, np.arange(len(n))
+        while True:
+            best = ranks[rows].argmin(axis=1)
+            going = ranks[rows, best] < self.none
+            rows, left = rows[going], best[going]
+            if not len(rows):
+                break
+            turns[rows] += 1
+            ranks[rows, left] = self.none
+            r = rows
+            if keys is not None:
+                made = ~_skipped(keys[rows] + np.uint64(turn), dropout)
+                r, left = rows[made], left[made]
+            turn += 1
+            right = after[r, left]
+            follow, lead = after[r, right], before[r, left]
+            parts[r, left], parts[r, right], ranks[r, right] = merged[r, left], -1, self.none
+            after[r, left], before[r, follow] = follow, left
+            ranks[r, left], merged[r, left] = self._merge(parts[r, left], parts[r, follow])
+            ranks[r, lead], merged[r, lead] = self._merge(parts[r, lead], parts[r, left])
+        part = parts[row, column]
+        count = np.where(part < 0, 0, np.where(part < self.size, 1, widths))
+        ids = np.repeat(part, count)
+        unknown = ids >= self.size
+        ids[unknown] = self.bytes[text[stretches(head, count)[unknown]]]
+        first = np.concatenate([[0], np.cumsum(count)])[bounds]
+        if keys is None:
+            return np.insert(ids, first[:-1], turns), np.diff(first) + 1
+        return ids, np.diff(first)
+
+
 class Varied:
-    """Segmentations with skipped merges, kept for the short spans that come again.
+    """Segmentations of single spans with skipped merges, kept for those that come again.
 
     A result depends on the span and on the skipped turns among those that it takes, so the
     same ids are found as by segmenting anew. Each is kept as two short byte strings, which
     take a fraction of the memory of lists.
     """
 
-    def __init__(self, pieces: Pieces, most: int = 300_000, longest: int = 24):
+    def __init__(self, pieces: Pieces, most: int = 100_000, longest: int = 96):
         self.pieces, self.most, self.longest, self.known = pieces, most, longest, {}
 
     def ids(self, span: bytes, skips: bytes) -> Sequence[int]:
@@ -133,16 +250,28 @@ def _load(path: str) -> Pieces:
     return _loaded.get(path) or _loaded.setdefault(path, Pieces(path))
 
 
+class PlainIds(SpanIds):
+    """What spans are without dropout: their number of merges, then their ids."""
+
+    def _add(self, data, starts, ends) -> None:
+        ids, sizes = self.encode(data, starts, ends)
+        self.ids.frombytes(ids.tobytes())
+        self.ends.frombytes((self.ends[-1] + np.cumsum(sizes)).tobytes())
+
+
+def _skipped(draws: np.ndarray, dropout: float) -> np.ndarray:
+    return mix(draws) >> np.uint64(32) < np.uint64(dropout * (1 << 32))
+
+
 def _skips(keys: np.ndarray, turns: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
     """Whether each of the first ``turns`` merges of every span is skipped, and the spans' bounds."""
     bounds = np.concatenate([[0], np.cumsum(turns)])
     turn = np.arange(bounds[-1]) - np.repeat(bounds[:-1], turns)
-    drawn = mix(np.repeat(keys, turns) + turn.astype(np.uint64)) >> np.uint64(32)
-    return drawn < np.uint64(dropout * (1 << 32)), bounds
+    return _skipped(np.repeat(keys, turns) + turn.astype(np.uint64), dropout), bounds
 
 
 def _varied(
-    varied: Varied, found: np.ndarray, sizes: np.ndarray, data: np.ndarray,
+    together: Together, found: np.ndarray, sizes: np.ndarray, data: np.ndarray,
     starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, dropout: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all spans and their numbers, from ``found``: each span's number of merges and plain ids.
@@ -153,31 +282,18 @@ def _varied(
     merges, first, sizes = found[first].astype(np.int64), first + 1, sizes - 1
     skips, at = _skips(keys, merges, dropout)
     anew = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(skips)])[at]))
-    text, ids, bounds = data.tobytes(), array("I"), [0]
-    for i in range(0, len(anew), SPANS_AT_ONCE):
-        some = anew[i : i + SPANS_AT_ONCE]
-        # A span of n characters has n - 1 merges at first, and each merge adds two at most.
-        skips, at = _skips(keys[some], 3 * (ends[some] - starts[some]), dropout)
-        skips, at = skips.tobytes(), at.tolist()
-        for start, end, a, b in zip(starts[some].tolist(), ends[some].tolist(), at, at[1:], strict=False):
-            ids.extend(varied.ids(text[start:end], skips[a:b]))
-            bounds.append(len(ids))
-    first[anew], sizes[anew] = len(found) + np.array(bounds[:-1]), np.diff(bounds)
-    ends = np.cumsum(sizes)
-    take = np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-    return np.concatenate([found, np.array(ids, np.uint32)])[take], sizes
+    ids, counts = together.segment(data, starts[anew], ends[anew], keys[anew], dropout)
+    first[anew], sizes[anew] = len(found) + np.cumsum(counts) - counts, counts
+    return np.concatenate([found, ids])[stretches(first, sizes)], sizes
 
 
 def _encode(path: str, seed: int, dropout: float):
-    def plain(span: bytes) -> list[int]:
-        merges, ids = _load(path).segment(span.decode())
-        return [merges, *ids]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, name = _load(path), (path, "spans")
-        varied = _loaded.get((path, "varied")) or _loaded.setdefault((path, "varied"), Varied(pieces))
-        # The store holds what spans are without dropout, after their number of merges.
-        store = _loaded.get(name) or _loaded.setdefault(name, SpanIds(plain))
+        if name not in _loaded:
+            together = Together(pieces)
+            _loaded[name] = together, PlainIds(together.segment)
+        together, store = _loaded[name]
         for batch in text_slices(batches):
             ids = batch.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy()
             text = batch.column("text").fill_null("")
@@ -188,7 +304,7 @@ def _encode(path: str, seed: int, dropout: float):
             documents = mix(ids.astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
             place = starts - np.repeat(bounds[:-1], np.diff(cuts))
             keys = mix(np.repeat(documents, np.diff(cuts)) + place.astype(np.uint64))
-            found, sizes = _varied(varied, found, sizes, data, starts, ends, keys, dropout)
+            found, sizes = _varied(together, found, sizes, data, starts, ends, keys, dropout)
             offsets = np.concatenate([[0], np.cumsum(sizes)])[cuts].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.astype(np.int32)))],

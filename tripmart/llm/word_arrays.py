@@ -43,6 +43,12 @@ def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def stretches(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``first, first + 1, ...`` of stretches of these sizes, one after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column's texts, one after the other, and the texts' bounds."""
     column = column.fill_null("").cast(pa.large_string())
@@ -114,6 +120,11 @@ class SpanIds:
         self.hashes, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = array("I"), array("q", [0])
 
+    def _add(self, data, starts, ends) -> None:
+        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+            self.ids.extend(self.encode(data[start:end].tobytes()))
+            self.ends.append(len(self.ids))
+
     def look_up(self, hashes, data, starts, ends) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all spans, one after the other, and the number of each span's ids."""
         if len(self.hashes) > self.most or len(self.ids) > 4 * self.most:
@@ -127,17 +138,13 @@ class SpanIds:
         at[known] = self.at[place[known]]
         fresh = np.flatnonzero(~known)
         at[fresh] = np.arange(len(fresh)) + len(self.ends) - 1
-        for i in example[fresh].tolist():
-            self.ids.extend(self.encode(data[starts[i] : ends[i]].tobytes()))
-            self.ends.append(len(self.ids))
+        self._add(data, starts[example[fresh]], ends[example[fresh]])
         self.hashes = np.insert(self.hashes, place[fresh], distinct[fresh])
         self.at = np.insert(self.at, place[fresh], at[fresh])
         bounds = np.asarray(self.ends)
         first, sizes = bounds[at], bounds[at + 1] - bounds[at]
         sizes, first = sizes[back], first[back]
-        ends = np.cumsum(sizes)
-        take = np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        return np.asarray(self.ids)[take], sizes
+        return np.asarray(self.ids)[stretches(first, sizes)], sizes
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
