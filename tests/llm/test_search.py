@@ -8,7 +8,7 @@ import tracemalloc
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripmart.llm import binary_search
+from tripmart.llm import binary_search, vector_search
 from tripmart.llm.binary_search import nearest_codes
 from tripmart.llm.tables import Scratch
 from tripmart.llm.url_rules import RULES, judge_urls, listed, noisy_urls
@@ -77,6 +77,32 @@ def test_nearest_vectors_recall(spark):
     assert found >= 0.9 * 20 * len(got)
 
 
+def test_queries_pass_on_few_vectors_however_many_lists_they_read(spark, monkeypatch):
+    passed_on, score = spark.sparkContext.accumulator(0), vector_search._score
+
+    def counted(k):
+        run = score(k)
+
+        def count(stored, queries):
+            found = run(stored, queries)
+            passed_on.add(len(found))
+            return found
+
+        return count
+
+    monkeypatch.setattr(vector_search, "_score", counted)
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 25)
+    x = np.random.default_rng(7).normal(size=(3200, 16)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = nearest_vectors(table, F.col("vec_id") % 20 == 0, 5).collect()
+    assert len(got) == 160 * 5
+    nearest = np.argsort(-(x[::20] @ x.T), axis=1)
+    found = {(r.query_id, r.vec_id) for r in got}
+    wanted = {(20 * q, int(v)) for q, row in enumerate(nearest) for v in [v for v in row if v != 20 * q][:5]}
+    assert len(found & wanted) >= 0.9 * len(wanted)
+    assert len(got) <= passed_on.value <= 160 * 6 * 8
+
+
 def test_queries_read_few_lists_and_find_most():
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(400, 24))

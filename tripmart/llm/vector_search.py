@@ -5,8 +5,11 @@ size, so no list gets much more than its share. Vectors near the border of sever
 are stored in each of them. Lists are found by walking a neighbour graph of the centroids that
 every task holds in memory. A query reads the lists whose centroids are not much farther away
 than its nearest one: its walk widens until it has passed that distance. How much farther is
-measured on vectors that the centroids weren't fitted on. Lists and the queries that read them
-are cut into blocks of bounded size.
+measured on vectors that the centroids weren't fitted on.
+
+Neighbouring lists form a shard, where a query scores all lists that it reads there and passes
+on the nearest of them only. Shards and the queries that read them are cut into blocks of
+bounded size.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,9 +40,13 @@ TRIAL_VECTORS = 10_000
 TRIAL_QUERIES = 500
 #: Centroids that a walk keeps at first.
 FIRST_BEAM = 12
-#: Vectors that walk the graph at once.
+#: Vectors that walk the graph, or are compared with a list, at once.
 WALKERS = 512
+#: Vectors of a list that queries are compared with at once.
 BLOCK_ROWS = 4096
+#: Fewest shards, and the stored vectors or queries that one task holds of a shard.
+SHARDS = 8
+SHARD_ROWS = 32_768
 
 
 @dataclass(frozen=True)
@@ -100,9 +106,12 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def fit_lists(sample: np.ndarray, lists: int) -> Lists:
-    """Centroids of about ``lists`` equal parts of the sample, and their neighbour graph."""
+    """Centroids of about ``lists`` equal parts of the sample, and their neighbour graph.
+
+    Parts split from the same one have consecutive numbers.
+    """
     rng, parts = np.random.default_rng(5), [np.arange(len(sample))]
-    while len(parts) < lists and len(parts[0]) > 1:
+    while len(parts) < lists and max(map(len, parts)) > 1:
         halves = []
         for part in parts:
             x = sample[part]
@@ -112,7 +121,7 @@ def fit_lists(sample: np.ndarray, lists: int) -> Lists:
                 low, high = np.array_split(side, 2)
                 pair = np.stack([x[low].mean(0), x[high].mean(0)]) if len(high) else pair
             halves += [part[low], part[high]] if len(high) else [part]
-        parts = sorted(halves, key=len, reverse=True)
+        parts = halves
     centroids = np.stack([sample[p].mean(0) for p in parts]).astype(np.float32)
     near = np.argsort(_distances(centroids, centroids), axis=1, kind="stable")
     # The next number closes a ring, so every centroid can be reached from every other.
@@ -183,30 +192,67 @@ def _lift(vectors: np.ndarray, largest: float, stored: bool) -> np.ndarray:
     return np.column_stack([x, more]).astype(np.float32)
 
 
+def _nearest(q: np.ndarray, x: np.ndarray, first_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``q``, their ``k`` nearest rows of ``x`` and the products of both."""
+    take = min(k, len(x))
+    # Products of a matrix are rounded differently by place, so equal ones may differ by this much.
+    slack = 4 * x.shape[1] * np.finfo(np.float64).eps * np.linalg.norm(x, axis=1).max() * np.linalg.norm(q, axis=1)
+    score = q @ x.T
+    last = np.partition(score, len(x) - take, axis=1)[:, len(x) - take]
+    row, col = np.nonzero(score >= (last - slack)[:, None])
+    # Summed along one axis in a fixed order, a pair scores the same in every block.
+    exact = np.concatenate([
+        np.einsum("ij,ij->i", q[row[i : i + BLOCK_ROWS]], x[col[i : i + BLOCK_ROWS]])
+        for i in range(0, len(row), BLOCK_ROWS)
+    ])
+    best = _first(row, exact, first_ids[col], take)
+    return row[best], col[best], exact[best]
+
+
+def _first(row: np.ndarray, score: np.ndarray, first_ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` largest scores of each row, ties to the smaller id."""
+    order = np.lexsort((first_ids, -score, row))
+    ordered = row[order]
+    return order[np.arange(len(row)) - np.searchsorted(ordered, ordered) < k]
+
+
+def _by_list(column: pa.ChunkedArray) -> dict[int, np.ndarray]:
+    """The rows that name each list."""
+    column = column.combine_chunks()
+    row, number = column.value_parent_indices().to_numpy(), column.flatten().to_numpy()
+    order = np.argsort(number, kind="stable")
+    numbers, starts = np.unique(number[order], return_index=True)
+    return dict(zip(numbers.tolist(), np.split(row[order], starts[1:])))
+
+
 def _score(k: int):
-    def run(stored: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if not len(stored) or not len(queries):
-            none = pd.DataFrame({"query": [], "vector": [], "first_id": [], "score": []})
-            return none.astype({"query": "int64", "vector": "int64", "first_id": "int64"})
-        x, q = np.stack(stored.embedding).astype(np.float64), np.stack(queries.embedding).astype(np.float64)
-        ids, first_ids, found = stored.vector.to_numpy(), stored.first_id.to_numpy(), []
-        take = min(k, len(x))
-        # Products of a matrix are rounded differently by place, so equal ones may differ by this much.
-        slack = 4 * x.shape[1] * np.finfo(np.float64).eps * np.linalg.norm(x, axis=1).max() * np.linalg.norm(q, axis=1)
-        for at in range(0, len(q), 256):
-            score = q[at : at + 256] @ x.T
-            last = np.partition(score, len(x) - take, axis=1)[:, len(x) - take]
-            row, col = np.nonzero(score >= (last - slack[at : at + 256])[:, None])
-            # Summed along one axis in a fixed order, a pair scores the same in every block.
-            exact = np.concatenate([
-                np.einsum("ij,ij->i", q[at + row[i : i + BLOCK_ROWS]], x[col[i : i + BLOCK_ROWS]])
-                for i in range(0, len(row), BLOCK_ROWS)
-            ])
-            order = np.lexsort((first_ids[col], -exact, row))
-            best = order[np.arange(len(row)) - np.searchsorted(row, row) < take]
-            found.append((queries.vector.to_numpy()[at + row[best]], ids[col[best]], first_ids[col[best]], exact[best]))
-        query, vector, first_id, score = (np.concatenate(f) for f in zip(*found, strict=True))
-        return pd.DataFrame({"query": query, "vector": vector, "first_id": first_id, "score": score})
+    """The ``k`` nearest vectors of each query in the lists of a shard that it reads."""
+
+    def run(stored: pa.Table, queries: pa.Table) -> pa.Table:
+        found = []
+        if stored.num_rows and queries.num_rows:
+            x, first_ids = _matrix(stored.column("embedding")), stored.column("first_id").to_numpy()
+            members = _by_list(stored.column("lists"))
+            for at in range(0, queries.num_rows, WALKERS):
+                some = queries.slice(at, WALKERS)
+                q, hits = _matrix(some.column("embedding")).astype(np.float64), []
+                for number, readers in _by_list(some.column("lists")).items():
+                    listed = members.get(number, ())
+                    for i in range(0, len(listed), BLOCK_ROWS):
+                        part = listed[i : i + BLOCK_ROWS]
+                        row, col, score = _nearest(q[readers], x[part].astype(np.float64), first_ids[part], k)
+                        hits.append((readers[row], part[col], score))
+                if hits:
+                    row, col, score = (np.concatenate(h) for h in zip(*hits, strict=True))
+                    # A vector may be in several of the lists.
+                    once = np.unique(row * len(x) + col, return_index=True)[1]
+                    best = once[_first(row[once], score[once], first_ids[col[once]], k)]
+                    found.append((some.column("vector").to_numpy()[row[best]], col[best], score[best]))
+        if not found:
+            return pa.table({"query": pa.array([], "int64"), "vector": pa.array([], "int64"),
+                             "first_id": pa.array([], "int64"), "score": pa.array([], "float64")})
+        query, col, score = (np.concatenate(f) for f in zip(*found, strict=True))
+        return pa.table({"query": query, "vector": stored.column("vector").to_numpy()[col], "first_id": first_ids[col], "score": score})
 
     return run
 
@@ -243,33 +289,40 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = NEAREST) -
 
     routed = "vector long, first_id long, embedding array<float>, lists array<long>"
     distinct_rows = distinct.select("vector", F.col("first_id").cast("long"), F.col("embedding").cast("array<float>").alias("embedding"))
-    stored = scratch.save(
-        distinct_rows.mapInArrow(_route(lists, largest, COPY_RATIO, COPIES), routed)
-        .select("vector", "first_id", "embedding", F.explode("lists").alias("list")),
-        "stored",
-    )
+    shards = min(len(lists.centroids), max(SHARDS, -(-n * COPIES // SHARD_ROWS)))
+
+    def shard_of(number: Column) -> Column:
+        return F.floor(number * shards / len(lists.centroids)).cast("int")
+
+    def dealt(frame: DataFrame) -> DataFrame:
+        """One row for each shard, with the lists there."""
+        each = frame.withColumn("shard", F.explode(F.array_distinct(F.transform("lists", shard_of))))
+        return each.withColumn("lists", F.filter("lists", lambda number: shard_of(number) == F.col("shard")))
+
+    stored = scratch.save(dealt(distinct_rows.mapInArrow(_route(lists, largest, COPY_RATIO, COPIES), routed)), "stored")
     asked = scratch.save(
-        distinct_rows.join(distinct.where("asks").select("vector"), "vector", "left_semi")
-        .mapInArrow(_route(lists, largest, ratio), routed)
-        .select("vector", "first_id", "embedding", F.explode("lists").alias("list")),
+        dealt(
+            distinct_rows.join(distinct.where("asks").select("vector"), "vector", "left_semi")
+            .mapInArrow(_route(lists, largest, ratio), routed)
+        ),
         "asked",
     )
 
     def blocks(frame: DataFrame, name: str) -> DataFrame:
-        return frame.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+        return frame.groupBy("shard").agg(F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias(name))
 
-    grid = blocks(stored, "stored_blocks").join(blocks(asked, "asked_blocks"), "list")
+    grid = blocks(stored, "stored_blocks").join(blocks(asked, "asked_blocks"), "shard")
 
     def placed(frame: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("vector", F.lit(own)), F.col(own)).cast("int").alias(own)
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return frame.join(grid, "list").select("vector", "first_id", "embedding", "list", mine, every)
+        return frame.join(grid, "shard").select("vector", "first_id", "embedding", "lists", "shard", mine, every)
 
-    keys = ["list", "stored_blocks", "asked_blocks"]
+    keys = ["shard", "stored_blocks", "asked_blocks"]
     pairs = (
         placed(stored, "stored_blocks", "asked_blocks").groupBy(*keys)
         .cogroup(placed(asked, "asked_blocks", "stored_blocks").groupBy(*keys))
-        .applyInPandas(_score(k + 1), "query long, vector long, first_id long, score double")
+        .applyInArrow(_score(k + 1), "query long, vector long, first_id long, score double")
     )
     # Of vectors with equal scores, those with the smallest ids can be among the nearest.
     best = Window.partitionBy("query").orderBy(F.desc("score"), "first_id")
